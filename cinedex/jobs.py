@@ -10,11 +10,20 @@ folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from cinedex.operators import documents, quality
+from cinedex.operators import documents, export, quality, sync, views
+from cinedex.session import new_job_dir
+from cinedex.sources.docstore import CursorLog, DocumentStore
 from cinedex.sources.tables import Catalog, read_edits
 
+# Default cursor and window of the look-back sync: re-read the last week
+# before the start of 2025 (UTC).
+LOOKBACK_CURSOR = (dt.datetime(2025, 1, 1), "")
+LOOKBACK = dt.timedelta(days=7)
+
 
 # --- documents and records --------------------------------------------------------
 
@@ -113,3 +122,167 @@ def edit_conflicts_report(spark: SparkSession, base: str) -> DataFrame:
 def deleted_films_in_index(spark: SparkSession, base: str) -> DataFrame:
     """Deleted films whose documents stay searchable."""
     return quality.deleted_films_in_index(read_edits(spark, base), Catalog.read(spark, base).film_work)
+
+
+# --- lists, paging and lookups -----------------------------------------------------------
+
+def admin_film_list(spark: SparkSession, base: str, sort: str | None = None,
+                    direction: str = "asc") -> DataFrame:
+    """The admin film list, 100 per page, id descending unless sorted."""
+    return views.admin_list(Catalog.read(spark, base).film_work, "film_work", sort, direction)
+
+
+def admin_genre_list(spark: SparkSession, base: str, sort: str | None = None,
+                     direction: str = "asc") -> DataFrame:
+    """The admin genre list, 100 per page, id descending unless sorted."""
+    return views.admin_list(Catalog.read(spark, base).genre, "genre", sort, direction)
+
+
+def admin_person_list(spark: SparkSession, base: str, sort: str | None = None,
+                      direction: str = "asc") -> DataFrame:
+    """The admin person list, 100 per page, id descending unless sorted."""
+    return views.admin_list(Catalog.read(spark, base).person, "person", sort, direction)
+
+
+def films_by_type(spark: SparkSession, base: str, film_type: str = "movie") -> DataFrame:
+    """Films of one type, compared exactly."""
+    return views.films_by_type(Catalog.read(spark, base).film_work, film_type)
+
+
+def film_child_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Every film's genre links and credits as its admin page lists them."""
+    return views.film_child_rows(Catalog.read(spark, base))
+
+
+def api_movie_page(spark: SparkSession, base: str, page=None) -> DataFrame:
+    """One page of the public movie list (page 1 by default, or 'last')."""
+    return views.api_movie_page(Catalog.read(spark, base), page)
+
+
+def api_page_metadata(spark: SparkSession, base: str) -> DataFrame:
+    """Paging metadata of every page of the public movie list."""
+    return views.api_page_metadata(Catalog.read(spark, base).film_work)
+
+
+def api_movie_lookup(spark: SparkSession, base: str, film_id: str | None = None) -> DataFrame:
+    """One film's public record by exact id (the first listed film by default)."""
+    return views.api_movie_lookup(Catalog.read(spark, base), film_id)
+
+
+def api_record_contract_check(spark: SparkSession, base: str) -> DataFrame:
+    """Public records breaking the published response schema."""
+    return views.api_record_contract_check(documents.api_movie_records(Catalog.read(spark, base)))
+
+
+def documents_sorted_by_title(spark: SparkSession, base: str) -> DataFrame:
+    """Films by exact title with their positions."""
+    return views.documents_sorted_by_title(Catalog.read(spark, base).film_work)
+
+
+def documents_in_change_order(spark: SparkSession, base: str) -> DataFrame:
+    """Documents with their position in sync order, (modified, id)."""
+    return views.documents_in_change_order(Catalog.read(spark, base))
+
+
+# --- change detection and syncs -------------------------------------------------------------
+
+def films_changed_since(spark: SparkSession, base: str, cursor=None) -> DataFrame:
+    """Films modified strictly after a UTC timestamp (all films without one)."""
+    return sync.changed_since(Catalog.read(spark, base).film_work, cursor)
+
+
+def oldest_changes_batch(spark: SparkSession, base: str, cursor=None, k: int = sync.BATCH_SIZE) -> DataFrame:
+    """The next sync batch: the k oldest changes after a (modified, id) cursor."""
+    return sync.oldest_changes(Catalog.read(spark, base).film_work, cursor, k)
+
+
+def sync_high_water_mark(spark: SparkSession, base: str, cursor=None, k: int = sync.BATCH_SIZE) -> DataFrame:
+    """The cursor after the next sync batch."""
+    return sync.high_water_mark(Catalog.read(spark, base).film_work, cursor, k)
+
+
+def _store(spark: SparkSession, store: str | None, job: str):
+    folder = store or new_job_dir(spark, job)
+    return DocumentStore(spark, folder), CursorLog(spark, f"{folder}/cursor")
+
+
+def incremental_document_sync(spark: SparkSession, base: str, cursor=None,
+                              store: str | None = None) -> DataFrame:
+    """Documents of films changed after a (modified, id) cursor, with the new
+    cursor on every row, upserted into the store before the cursor is saved."""
+    docs, cursors = _store(spark, store, "incremental-sync")
+    docs.create()
+    result = sync.film_sync(Catalog.read(spark, base), docs, cursors, cursor)
+    return sync.with_cursor_columns(result.documents, result.cursor)
+
+
+def lookback_incremental_sync(spark: SparkSession, base: str, cursor=LOOKBACK_CURSOR,
+                              lookback=LOOKBACK, store: str | None = None) -> DataFrame:
+    """Incremental sync that re-reads ``lookback`` before the cursor's time."""
+    docs, cursors = _store(spark, store, "lookback-sync")
+    docs.create()
+    result = sync.film_sync(Catalog.read(spark, base), docs, cursors, cursor, lookback=lookback)
+    return sync.with_cursor_columns(result.documents, result.cursor)
+
+
+def full_document_backfill(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
+    """Every film's document upserted into the store (created if missing);
+    returns the store after the job."""
+    docs, cursors = _store(spark, store, "backfill")
+    return sync.backfill(Catalog.read(spark, base), docs, cursors)
+
+
+def ensure_document_table(spark: SparkSession, base: str, create: bool = True,
+                          store: str | None = None) -> DataFrame:
+    """A backfill into a missing store: created when ``create``, else the job fails."""
+    docs, cursors = _store(spark, store, "ensure-table")
+    return sync.backfill(Catalog.read(spark, base), docs, cursors, create=create)
+
+
+def batched_catch_up_sync(spark: SparkSession, base: str, batch_size: int = sync.BATCH_SIZE,
+                          store: str | None = None) -> DataFrame:
+    """Catch up in rounds of ``batch_size`` films by (modified, id); one row per round."""
+    docs, cursors = _store(spark, store, "catch-up")
+    return sync.catch_up_sync(Catalog.read(spark, base), docs, cursors, batch_size)
+
+
+def resume_sync_after_stop(spark: SparkSession, base: str, stop_after: int = 3,
+                           store: str | None = None) -> DataFrame:
+    """A catch-up stopped after ``stop_after`` rounds, between the last round's
+    write and its cursor save, then restarted from the saved cursor; returns
+    the store after the restarted run."""
+    docs, cursors = _store(spark, store, "resume-sync")
+    catalog = Catalog.read(spark, base)
+    sync.catch_up_sync(catalog, docs, cursors, stop_after=stop_after, save_last_cursor=False)
+    sync.catch_up_sync(catalog, docs, cursors)
+    return docs.read()
+
+
+def timestamp_cursor_loss_report(spark: SparkSession, base: str,
+                                 batch_size: int = sync.BATCH_SIZE) -> DataFrame:
+    """Rounds of a timestamp-only cursor that lose tied films, with counts."""
+    return sync.timestamp_cursor_losses(Catalog.read(spark, base).film_work, batch_size)
+
+
+def generic_entity_sync(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
+    """The entity-agnostic sync configured for films: key id, cursor column
+    modified, builder ``film_documents``; returns the store after a full sync."""
+    docs, cursors = _store(spark, store, "entity-sync")
+    docs.create()
+    catalog = Catalog.read(spark, base)
+    sync.sync_entity(catalog.film_work, lambda films: documents.film_documents(catalog, films),
+                     docs, cursors, cursors.latest(), time_col="modified", key="id")
+    return docs.read()
+
+
+def bulk_index_export(spark: SparkSession, base: str, index_name: str = export.DEFAULT_INDEX,
+                      folder: str | None = None) -> DataFrame:
+    """Every document as a bulk index action in newline-delimited JSON files."""
+    out = folder or new_job_dir(spark, "bulk-export")
+    return export.export_bulk_actions(documents.film_documents(Catalog.read(spark, base)), out, index_name)
+
+
+def append_unkeyed_documents(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Every document appended under a fresh random id."""
+    out = folder or new_job_dir(spark, "unkeyed")
+    return export.append_unkeyed(documents.film_documents(Catalog.read(spark, base)), out)
