@@ -13,11 +13,12 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cinedex.operators import documents, export, quality, sync, views
+from cinedex.operators import documents, export, migration, quality, sync, views
 from cinedex.session import new_job_dir
 from cinedex.sources.docstore import CursorLog, DocumentStore
-from cinedex.sources.tables import Catalog, read_edits
+from cinedex.sources.tables import Catalog, read_edits, table_path
 
 # Default cursor and window of the look-back sync: re-read the last week
 # before the start of 2025 (UTC).
@@ -286,3 +287,103 @@ def append_unkeyed_documents(spark: SparkSession, base: str, folder: str | None
     """Every document appended under a fresh random id."""
     out = folder or new_job_dir(spark, "unkeyed")
     return export.append_unkeyed(documents.film_documents(Catalog.read(spark, base)), out)
+
+
+# --- migration ------------------------------------------------------------------------------
+
+def _conform_job(spark: SparkSession, base: str, target: str) -> DataFrame:
+    spec = migration.LEGACY_SPECS[target]
+    return migration.conform(migration.read_legacy_table(spark, base, spec), spec)
+
+
+def conform_legacy_films(spark: SparkSession, base: str) -> DataFrame:
+    """Legacy film rows in the catalog film schema, with their problems."""
+    return _conform_job(spark, base, "film_work")
+
+
+def conform_legacy_genres(spark: SparkSession, base: str) -> DataFrame:
+    """Legacy genre rows in the catalog genre schema, with their problems."""
+    return _conform_job(spark, base, "genre")
+
+
+def conform_legacy_people(spark: SparkSession, base: str) -> DataFrame:
+    """Legacy person rows in the catalog person schema, with their problems."""
+    return _conform_job(spark, base, "person")
+
+
+def conform_legacy_genre_links(spark: SparkSession, base: str) -> DataFrame:
+    """Legacy film-genre links in the catalog link schema, with their problems."""
+    return _conform_job(spark, base, "genre_film_work")
+
+
+def conform_legacy_credits(spark: SparkSession, base: str) -> DataFrame:
+    """Legacy credits in the catalog credit schema, with their problems."""
+    return _conform_job(spark, base, "person_film_work")
+
+
+def _plan(spark: SparkSession, base: str, targets=migration.PARENTS + migration.LINKS):
+    catalog = Catalog.read(spark, base)
+    return catalog, migration.plan_migration(catalog, migration.read_conformed(spark, base), targets)
+
+
+def insert_absent_films(spark: SparkSession, base: str) -> DataFrame:
+    """The legacy films the migration inserts."""
+    return _plan(spark, base, ("film_work",))[1].inserted["film_work"]
+
+
+def insert_absent_credits(spark: SparkSession, base: str) -> DataFrame:
+    """The legacy credits the migration inserts, after films and people."""
+    credits = _plan(spark, base, ("person_film_work",))[1].inserted["person_film_work"]
+    return credits.select("id", "film_work_id", "person_id", "role", "created")
+
+
+def migration_rejects(spark: SparkSession, base: str) -> DataFrame:
+    """Every legacy row the migration rejects, with its reasons."""
+    return migration.rejects(_plan(spark, base)[1])
+
+
+def migration_rule_report(spark: SparkSession, base: str) -> DataFrame:
+    """Rating, type and role rule breaks among the rows the migration inserts."""
+    return migration.rule_report(_plan(spark, base)[1])
+
+
+def legacy_id_conflicts(spark: SparkSession, base: str) -> DataFrame:
+    """Ids the migration meets more than once."""
+    return migration.id_conflicts(Catalog.read(spark, base), migration.read_conformed(spark, base))
+
+
+def migrate_legacy_catalog(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Migrate the legacy tables: append inserted rows to the catalog tables
+    under ``target``, quarantine rejects; one row of counts per table."""
+    out = target or new_job_dir(spark, "migration")
+    _, plan = _plan(spark, base)
+    migration.write_migration(spark, base, plan, out)
+    return migration.migration_counts(plan)
+
+
+def documents_after_migration(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Migrate, then build the document of every film, old and new."""
+    out = target or new_job_dir(spark, "migration")
+    catalog, plan = _plan(spark, base)
+    migration.write_migration(spark, base, plan, out)
+    appended = Catalog.read(spark, out)
+    merged = Catalog(**{name: catalog.table(name).unionByName(appended.table(name))
+                        for name in Catalog.TABLES})
+    return documents.film_documents(merged)
+
+
+def full_catalog_reload(spark: SparkSession, base: str, target: str | None = None,
+                        confirm: bool = True) -> DataFrame:
+    """Opt-in full reload: migrate the legacy tables into empty catalog tables
+    under ``target`` (overwritten); one row count per catalog table."""
+    if not confirm:
+        raise ValueError("a full reload discards the catalog; pass confirm=True to run it")
+    out = target or new_job_dir(spark, "reload")
+    plan = migration.plan_migration(migration.empty_catalog(spark), migration.read_conformed(spark, base))
+    for name in Catalog.TABLES:
+        plan.inserted[name].write.mode("overwrite").parquet(table_path(out, name))
+    migration.rejects(plan).write.mode("overwrite").parquet(f"{out}/_quarantine")
+    reloaded = Catalog.read(spark, out)
+    return quality.union_all([
+        reloaded.table(name).agg(F.count("*").alias("row_count"))
+        .select(F.lit(name).alias("target_table"), "row_count") for name in Catalog.TABLES])
