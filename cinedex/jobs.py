@@ -15,10 +15,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinedex.operators import documents, export, migration, quality, sync, views
+from cinedex.operators import documents, export, migration, quality, search, sync, views
 from cinedex.session import new_job_dir
 from cinedex.sources.docstore import CursorLog, DocumentStore
-from cinedex.sources.tables import Catalog, read_edits, table_path
+from cinedex.sources.tables import Catalog, read_edits, read_search_queries, table_path
 
 # Default cursor and window of the look-back sync: re-read the last week
 # before the start of 2025 (UTC).
@@ -387,3 +387,45 @@ def full_catalog_reload(spark: SparkSession, base: str, target: str | None = Non
     return quality.union_all([
         reloaded.table(name).agg(F.count("*").alias("row_count"))
         .select(F.lit(name).alias("target_table"), "row_count") for name in Catalog.TABLES])
+
+
+# --- search ------------------------------------------------------------------------------------
+
+def analyze_text_terms(spark: SparkSession, base: str) -> DataFrame:
+    """Film titles and descriptions as a (term, field, film, tf) table."""
+    return search.term_table(Catalog.read(spark, base).film_work)
+
+
+def ranked_film_search(spark: SparkSession, base: str) -> DataFrame:
+    """The 10 best films by BM25 for every film query of the search log."""
+    return search.ranked_film_search(read_search_queries(spark, base), Catalog.read(spark, base).film_work)
+
+
+def admin_search_films(spark: SparkSession, base: str) -> DataFrame:
+    """Admin film search for every film query: all terms in title, description or id."""
+    return search.admin_search(read_search_queries(spark, base), "film_work",
+                               Catalog.read(spark, base).film_work, ("title", "description", "id"), "film_id")
+
+
+def admin_search_people(spark: SparkSession, base: str) -> DataFrame:
+    """Admin person search for every person query: all terms in full name or id."""
+    return search.admin_search(read_search_queries(spark, base), "person",
+                               Catalog.read(spark, base).person, ("full_name", "id"), "person_id")
+
+
+def admin_search_genres(spark: SparkSession, base: str) -> DataFrame:
+    """Admin genre search for every genre query: all terms in name, description or id."""
+    return search.admin_search(read_search_queries(spark, base), "genre",
+                               Catalog.read(spark, base).genre, ("name", "description", "id"), "genre_id")
+
+
+def admin_search_page(spark: SparkSession, base: str) -> DataFrame:
+    """Match counts and pages of 100 for every admin film search."""
+    return search.admin_search_counts(read_search_queries(spark, base), Catalog.read(spark, base).film_work,
+                                      ("title", "description", "id"))
+
+
+def films_by_person(spark: SparkSession, base: str) -> DataFrame:
+    """Films whose name lists hold the person named by each person query."""
+    return search.films_by_person(read_search_queries(spark, base),
+                                  documents.film_documents(Catalog.read(spark, base)))
