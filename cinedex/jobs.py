@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinedex.operators import documents, export, migration, quality, search, sync, views
+from cinedex.operators import documents, export, maintenance, migration, quality, search, sync, views
 from cinedex.session import new_job_dir
 from cinedex.sources.docstore import CursorLog, DocumentStore
 from cinedex.sources.tables import Catalog, read_edits, read_search_queries, table_path
@@ -429,3 +429,22 @@ def films_by_person(spark: SparkSession, base: str) -> DataFrame:
     """Films whose name lists hold the person named by each person query."""
     return search.films_by_person(read_search_queries(spark, base),
                                   documents.film_documents(Catalog.read(spark, base)))
+
+
+# --- maintenance -----------------------------------------------------------------------------
+
+def cascade_delete(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Delete the films, genres and people the edit log deletes, with their links;
+    the five tables are written under ``target``; one row of counts per table."""
+    out = target or new_job_dir(spark, "cascade")
+    catalog = Catalog.read(spark, base)
+    after = maintenance.cascade_delete(catalog, maintenance.deleted_ids(read_edits(spark, base), catalog))
+    after.write(out)
+    return maintenance.cascade_report(catalog, Catalog.read(spark, out))
+
+
+def stale_documents_report(spark: SparkSession, base: str) -> DataFrame:
+    """Documents that person renames in the edit log leave out of date."""
+    catalog = Catalog.read(spark, base)
+    return maintenance.stale_documents(catalog, maintenance.person_renames(read_edits(spark, base),
+                                                                           catalog.person))
