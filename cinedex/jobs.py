@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from cinedex.operators import documents, export, maintenance, migration, quality, search, sync, views
 from cinedex.session import new_job_dir
+from cinedex.streaming import jobs as streaming_jobs
 from cinedex.sources.docstore import CursorLog, DocumentStore
 from cinedex.sources.tables import Catalog, read_edits, read_search_queries, table_path
 
@@ -448,3 +449,45 @@ def stale_documents_report(spark: SparkSession, base: str) -> DataFrame:
     catalog = Catalog.read(spark, base)
     return maintenance.stale_documents(catalog, maintenance.person_renames(read_edits(spark, base),
                                                                            catalog.person))
+
+
+# --- streaming -------------------------------------------------------------------------------
+
+def continuous_document_sync(spark: SparkSession, base: str, folder: str | None = None,
+                             available_now: bool = True) -> DataFrame:
+    """Stream film_work into the document store; with ``available_now`` the
+    stream drains what has arrived and stops, and the store is returned.
+    Without it the query keeps running, triggering every 100 seconds."""
+    out = folder or new_job_dir(spark, "continuous-sync")
+    store = DocumentStore(spark, out)
+    query = streaming_jobs.continuous_document_sync(spark, base, store, f"{out}/_checkpoint",
+                                                    available_now=available_now)
+    if not available_now:
+        return query
+    query.awaitTermination()
+    return store.read()
+
+
+def stream_catalog_edits(spark: SparkSession, base: str, folder: str | None = None,
+                         available_now: bool = True) -> DataFrame:
+    """Take in the edit log as a stream; returns each edit's intake status."""
+    out = folder or new_job_dir(spark, "edit-intake")
+    query = streaming_jobs.stream_catalog_edits(spark, base, f"{out}/landing", f"{out}/quarantine",
+                                                f"{out}/_checkpoint", available_now=available_now)
+    if not available_now:
+        return query
+    query.awaitTermination()
+    return streaming_jobs.edit_intake_status(spark, f"{out}/landing", f"{out}/quarantine")
+
+
+def stream_search_answers(spark: SparkSession, base: str, folder: str | None = None,
+                          available_now: bool = True) -> DataFrame:
+    """Answer film searches arriving on the search log stream; returns the answers."""
+    out = folder or new_job_dir(spark, "search-answers")
+    query = streaming_jobs.stream_search_answers(spark, base, f"{out}/answers", f"{out}/_checkpoint",
+                                                 available_now=available_now)
+    if not available_now:
+        return query
+    query.awaitTermination()
+    return spark.read.schema(streaming_jobs.ANSWER_SCHEMA).parquet(f"{out}/answers") \
+        .select("query_id", "rank", "film_id", "score")
