@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinedex.operators import documents, export, maintenance, migration, quality, search, sync, views
+from cinedex.operators import apply_edits, documents, export, maintenance, migration, quality, search, sync, views
 from cinedex.session import new_job_dir
 from cinedex.streaming import jobs as streaming_jobs
 from cinedex.sources.docstore import CursorLog, DocumentStore
@@ -491,3 +491,23 @@ def stream_search_answers(spark: SparkSession, base: str, folder: str | None = N
     query.awaitTermination()
     return spark.read.schema(streaming_jobs.ANSWER_SCHEMA).parquet(f"{out}/answers") \
         .select("query_id", "rank", "film_id", "score")
+
+
+# --- edit log ------------------------------------------------------------------------------------
+
+def apply_catalog_edits(spark: SparkSession, base: str, target: str | None = None, clock=None) -> DataFrame:
+    """Apply the edit log in order: write the edited tables under ``target`` and
+    the rejected edits with reasons to its quarantine; one outcome per edit."""
+    out = target or new_job_dir(spark, "edits")
+    applied = apply_edits.apply_edits(Catalog.read(spark, base), read_edits(spark, base), clock)
+    applied.catalog.write(out)
+    outcomes = applied.outcomes.checkpoint(eager=True)
+    outcomes.where(F.col("outcome") == "rejected").write.parquet(f"{out}/_quarantine")
+    return outcomes.select("edit_id", "entity", "outcome")
+
+
+def documents_after_edits(spark: SparkSession, base: str, target: str | None = None, clock=None) -> DataFrame:
+    """Apply the edit log, then rebuild every film's document from the edited tables."""
+    out = target or new_job_dir(spark, "edits")
+    apply_catalog_edits(spark, base, out, clock)
+    return documents.film_documents(Catalog.read(spark, out))
