@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinedex.operators import apply_edits, documents, export, maintenance, migration, quality, search, sync, views
-from cinedex.session import new_job_dir
+from cinedex.session import materialize, new_job_dir
 from cinedex.streaming import jobs as streaming_jobs
 from cinedex.sources.docstore import CursorLog, DocumentStore
 from cinedex.sources.tables import Catalog, read_edits, read_search_queries, table_path
@@ -501,7 +501,7 @@ def apply_catalog_edits(spark: SparkSession, base: str, target: str | None = Non
     out = target or new_job_dir(spark, "edits")
     applied = apply_edits.apply_edits(Catalog.read(spark, base), read_edits(spark, base), clock)
     applied.catalog.write(out)
-    outcomes = applied.outcomes.checkpoint(eager=True)
+    outcomes = materialize(applied.outcomes, "outcomes")
     outcomes.where(F.col("outcome") == "rejected").write.parquet(f"{out}/_quarantine")
     return outcomes.select("edit_id", "entity", "outcome")
 

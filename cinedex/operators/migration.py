@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from cinedex.functions.parse import bad_text, parse_timestamp, parse_uuid
 from cinedex.operators.quality import union_all
-from cinedex.session import shared_dir
+from cinedex.session import materialize, shared_dir
 from cinedex.sources.tables import Catalog, read_table, table_path
 from cinedex import schemas
 
@@ -175,7 +175,7 @@ def first_fit(rows: DataFrame, order: str, keys: list[list[str]]) -> DataFrame:
         for key, n in zip(keys, names)])
     kept_parts = []
     while True:
-        remaining = remaining.checkpoint(eager=True)
+        remaining = materialize(remaining)
         if remaining.isEmpty():
             break
         earliest = remaining
@@ -185,7 +185,7 @@ def first_fit(rows: DataFrame, order: str, keys: list[list[str]]) -> DataFrame:
         is_first = F.lit(True)
         for n in names:
             is_first = is_first & (F.col(n).isNull() | (F.col(order) == F.col(f"_min{n}")))
-        chosen = earliest.where(is_first).select(*remaining.columns).checkpoint(eager=True)
+        chosen = earliest.where(is_first).select(*remaining.columns)
         kept_parts.append(chosen)
         left = remaining.join(chosen.select(order), order, "left_anti")
         for n in names:
@@ -226,7 +226,7 @@ def plan_migration(catalog: Catalog, conformed: dict[str, DataFrame],
             needed |= {parent for _, parent in LINK_PARENTS[link]}
     outcomes, inserted = [], {}
     for target in [t for t in PARENTS + LINKS if t in needed]:
-        rows = conformed[target]
+        rows = materialize(conformed[target], "conformed")
         spec = LEGACY_SPECS[target]
         clean = rows.where(F.size("problems") == 0)
         existing = catalog.table(target).select(F.col("id").alias("_cid")).distinct()
@@ -252,10 +252,10 @@ def plan_migration(catalog: Catalog, conformed: dict[str, DataFrame],
                 F.lit(False)))
             catalog_keys = (catalog.table(target).select(*key).dropna().distinct()
                             .withColumn("_in_catalog", F.lit(True)))
-            flagged = flagged.join(catalog_keys, key, "left")
+            flagged = materialize(flagged.join(catalog_keys, key, "left"), "flagged")
             eligible = flagged.where(~F.col("_orphan") & F.col("_in_catalog").isNull()) \
                 .select(*rows.columns)
-            kept = first_fit(eligible, "rowid", [["id"], key])
+            kept = materialize(first_fit(eligible, "rowid", [["id"], key]), "kept")
             kept_ids = kept.select(F.col("id").alias("_kid"), F.col("rowid").alias("_krow"))
             kept_keys = kept.select(*[F.col(c).alias(f"_kk_{c}") for c in key],
                                     F.col("rowid").alias("_kkrow")).dropna()
@@ -280,12 +280,10 @@ def plan_migration(catalog: Catalog, conformed: dict[str, DataFrame],
                        .otherwise(F.array(F.lit("duplicate_pair"))))
         decided = decided.select(F.lit(target).alias("target_table"), F.lit(spec.source).alias("source_table"),
                                  "rowid", status.alias("status"), reasons.alias("reasons"))
-        if target in LINKS:
-            decided = decided.checkpoint(eager=True)
+        decided = materialize(decided, "decided")
         outcomes.append(decided)
-        inserted[target] = _catalog_rows(
-            target, rows.join(decided.where(F.col("status") == "inserted").select("rowid"), "rowid", "left_semi")
-        ).checkpoint(eager=True)
+        inserted[target] = materialize(_catalog_rows(
+            target, rows.join(decided.where(F.col("status") == "inserted").select("rowid"), "rowid", "left_semi")))
     return Migration(union_all(outcomes), inserted, conformed)
 
 

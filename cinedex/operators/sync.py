@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from cinedex.operators.documents import film_documents
 from cinedex.plans.ranking import top_k, with_position, with_running_sums
 from cinedex.sources.docstore import CursorLog, DocumentStore, _now_micros
+from cinedex.session import materialize
 from cinedex.sources.tables import Catalog
 
 BATCH_SIZE = 100
@@ -153,10 +154,11 @@ def catch_up_sync(catalog: Catalog, store: DocumentStore, cursors: CursorLog,
                   save_last_cursor: bool = True) -> DataFrame:
     """Catch the store up in rounds of ``batch_size`` films from the saved cursor.
 
-    Every round's documents are written in one job, each round in its own
-    store batch labelled by the round's first (modified, id), so a round
-    replayed after a restart overwrites exactly itself.  The rounds' cursors
-    are appended after the write, in round order.  ``stop_after`` stops after
+    Every round's documents are written in one job, as one store batch
+    labelled by the cursor the run started from, so a run replayed after a
+    crash overwrites exactly what it wrote.  The rounds' cursors are
+    appended after the write, in round order; a restart from any of them
+    rewrites the later rounds' documents, which replaces them whole.  ``stop_after`` stops after
     that many rounds; with ``save_last_cursor`` off, the stop falls between
     the last round's write and its cursor save.  Returns one row per round:
     batch_no, film_count, last_modified, last_id.
@@ -165,16 +167,14 @@ def catch_up_sync(catalog: Catalog, store: DocumentStore, cursors: CursorLog,
     rounds = catch_up_rounds(catalog.film_work, cursors.latest(), batch_size)
     if stop_after is not None:
         rounds = rounds.where(F.col("batch_no") <= stop_after)
-    report = rounds.groupBy("batch_no").agg(
+    report = materialize(rounds.groupBy("batch_no").agg(
         F.count("*").alias("film_count"),
         F.min(F.struct("modified", "id")).alias("_first"),
-        F.max(F.struct("modified", "id")).alias("_last")).checkpoint(eager=True)
-    labels = report.select("batch_no", F.format_string(
-        "round-%s-%s", F.date_format("_first.modified", "yyyyMMddHHmmssSSSSSS"),
-        F.col("_first.id")).alias("_label"))
-    films = catalog.film_work.join(rounds.select("id", "batch_no"), "id")
-    docs = film_documents(catalog, films, extra=["batch_no"]).join(F.broadcast(labels), "batch_no")
-    store.upsert(docs, F.col("_label"))
+        F.max(F.struct("modified", "id")).alias("_last")))
+    start = cursors.latest()
+    label = "catch-up-" + ("start" if start is None else f"{start[0].isoformat()}-{start[1]}")
+    films = catalog.film_work.join(rounds.select("id"), "id", "left_semi")
+    store.upsert(film_documents(catalog, films), label)
     saved = report
     if not save_last_cursor:
         saved = report.join(report.agg(F.max("batch_no").alias("_max")), F.col("batch_no") < F.col("_max"))

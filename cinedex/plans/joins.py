@@ -1,12 +1,12 @@
-"""Joins that survive a hot key.
+"""Joins that survive a hot key, and broadcasts behind a size check.
 
 A key that holds a large share of one side (the prolific person of the
 credit table, the most common genre, a popular search) would put all its
-rows into one shuffle partition.  ``split_hot_join`` finds such keys in one
-pass and joins their rows against a broadcast of the other side's matching
-rows, whose size is bounded by the number of hot keys; the remaining keys,
-none of which holds more than ``support`` of the rows, go through the
-ordinary shuffle join.
+rows into one shuffle partition.  ``split_hot_join`` finds such keys with
+one map-side-combined count per key and joins their rows against a
+broadcast of the other side's matching rows, whose size is bounded by the
+number of hot keys; the remaining keys, none of which holds more than
+``hot_rows`` rows, go through the ordinary shuffle join.
 """
 
 from __future__ import annotations
@@ -14,25 +14,31 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A key is hot when it may hold at least this share of the rows.  At most
-# 1 / HOT_KEY_SUPPORT keys are reported, which bounds the broadcast.
-HOT_KEY_SUPPORT = 0.001
+# A key is hot when it holds more rows than one task should join on its own.
+HOT_KEY_ROWS = 2_000_000
+# At most this many hot keys are split off; the broadcast holds their rows.
+MAX_HOT_KEYS = 1_000
 
 
-def hot_keys(df: DataFrame, key: str, support: float = HOT_KEY_SUPPORT) -> list:
-    """Keys that may hold ``support`` of the rows or more, in one pass.
+def hot_keys(df: DataFrame, key: str, hot_rows: int = HOT_KEY_ROWS,
+             max_keys: int = MAX_HOT_KEYS) -> list:
+    """The keys holding at least ``hot_rows`` rows, largest first, at most
+    ``max_keys`` of them (a bounded top-k of a per-key count)."""
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).count()
+    rows = (counts.where(F.col("count") >= hot_rows).orderBy(F.col("count").desc())
+            .limit(max_keys).collect())
+    return [r[0] for r in rows]
 
-    ``freqItems`` keeps at most ``1 / support`` counters per partition and
-    merges them, so every key above the support is returned, together with
-    possibly a few false positives; the list never exceeds ``1 / support``.
-    """
-    rows = df.select(key).where(F.col(key).isNotNull()).freqItems([key], support).collect()
-    return [k for k in rows[0][0] if k is not None] if rows else []
+
+def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+    """``df`` with a broadcast hint when it holds at most ``max_rows`` rows;
+    beyond that the join planner's shuffle join applies."""
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
 def split_hot_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
                    how: str = "inner", hot: list | None = None,
-                   support: float = HOT_KEY_SUPPORT) -> DataFrame:
+                   hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Join ``left`` to ``right`` on ``left_key = right_key``, splitting hot keys.
 
     ``left`` is the large, possibly skewed side and ``how`` is ``inner`` or
@@ -42,7 +48,7 @@ def split_hot_join(left: DataFrame, right: DataFrame, left_key: str, right_key:
     if how not in ("inner", "left"):
         raise ValueError("split_hot_join supports inner and left joins")
     if hot is None:
-        hot = hot_keys(left, left_key, support)
+        hot = hot_keys(left, left_key, hot_rows)
     if not hot:
         return left.join(right, F.col(left_key) == F.col(right_key), how)
     is_hot_left: Column = F.col(left_key).isin(hot)

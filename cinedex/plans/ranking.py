@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinedex.session import shared_dir
+from cinedex.session import materialize, shared_dir
 
 
 def with_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
@@ -23,7 +23,7 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position") ->
     shared_dir(df.sparkSession)
     tagged = df.orderBy(*order).select(
         "*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_mono"))
-    tagged = tagged.checkpoint(eager=True)
+    tagged = materialize(tagged)
     sizes = tagged.groupBy("_part").agg(F.count("*").alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     offsets = sizes.select("_part", (F.sum("_n").over(before) - F.col("_n")).alias("_offset"))
@@ -43,7 +43,7 @@ def with_running_sums(df: DataFrame, order: list[Column], sums: dict[str, Column
     tagged = df.orderBy(*order).select(
         "*", *[v.alias(f"_v_{k}") for k, v in sums.items()],
         F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_mono"))
-    tagged = tagged.checkpoint(eager=True)
+    tagged = materialize(tagged)
     totals = tagged.groupBy("_part").agg(*[F.sum(f"_v_{k}").alias(f"_t_{k}") for k in sums])
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("_part", *[F.coalesce(F.sum(f"_t_{k}").over(before), F.lit(0))

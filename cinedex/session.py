@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job of the library assumes: UTC timestamps, ANSI casts and
 # adaptive execution (runtime coalescing, broadcast conversion and skew-join
@@ -62,3 +62,16 @@ def ensure_checkpoint_dir(spark: SparkSession, folder: str) -> None:
 def new_job_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` inside the shared folder."""
     return f"{shared_dir(spark)}/cinedex/{job}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, label: str = "step") -> DataFrame:
+    """Write ``df`` once as a Parquet table in the shared folder and read it back.
+
+    Cuts the lineage of multi-step jobs, so a lost executor never forces a
+    recomputation of earlier steps and later plans stay shallow; unlike an
+    eager ``checkpoint`` the plan runs once and the copy is columnar.
+    """
+    spark = df.sparkSession
+    path = new_job_dir(spark, label)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
