@@ -1,0 +1,112 @@
+"""Reading the legacy store from SQLite files, and the relational catalog over JDBC.
+
+The legacy store lives in SQLite files.  ``SQLiteDataSource`` is a Python
+data source that reads one table from one or many files in parallel: each
+input partition is one file and one ``rowid`` range, so a large file is
+split across tasks and ``rowid`` (the read order) comes along as a column.
+Executors need the package and read access to the files.
+
+The relational catalog itself is read over JDBC with partitioned ranges, so
+no single connection streams a whole table.
+"""
+
+from __future__ import annotations
+
+import sqlite3
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.types import StructType
+
+from cinedex import schemas
+
+ROWS_PER_PARTITION = 100_000
+
+
+class RowidRange(InputPartition):
+    """One file's rows with ``lo <= rowid <= hi``."""
+
+    def __init__(self, path: str, lo: int, hi: int):
+        self.path, self.lo, self.hi = path, lo, hi
+
+
+def _connect(path: str) -> sqlite3.Connection:
+    return sqlite3.connect(f"file:{path}?mode=ro", uri=True)
+
+
+def _quote(name: str) -> str:
+    return '"' + name.replace('"', '""') + '"'
+
+
+class SQLiteReader(DataSourceReader):
+    def __init__(self, options: dict, schema: StructType):
+        self.paths = [p for p in options["paths"].split(",") if p]
+        self.table = options["table"]
+        self.rows_per_partition = int(options.get("rowsPerPartition", ROWS_PER_PARTITION))
+        self.schema = schema
+
+    def partitions(self):
+        parts = []
+        for path in self.paths:
+            with _connect(path) as conn:
+                lo, hi = conn.execute(f"SELECT min(rowid), max(rowid) FROM {_quote(self.table)}").fetchone()
+            if lo is None:
+                continue
+            start = lo
+            while start <= hi:
+                end = min(start + self.rows_per_partition - 1, hi)
+                parts.append(RowidRange(path, start, end))
+                start = end + 1
+        return parts
+
+    def read(self, partition: RowidRange):
+        names = [f.name for f in self.schema.fields]
+        cols = ", ".join("rowid" if n == "rowid" else _quote(n) for n in names)
+        conn = _connect(partition.path)
+        try:
+            cursor = conn.execute(
+                f"SELECT {cols} FROM {_quote(self.table)} WHERE rowid BETWEEN ? AND ?",
+                (partition.lo, partition.hi))
+            for row in cursor:
+                yield tuple(row)
+        finally:
+            conn.close()
+
+
+class SQLiteDataSource(DataSource):
+    """``spark.read.format("sqlite")`` with options ``paths`` (comma-separated
+    files) and ``table``; the schema must be declared."""
+
+    @classmethod
+    def name(cls) -> str:
+        return "sqlite"
+
+    def schema(self):
+        raise ValueError("declare the schema of the SQLite table with .schema(...)")
+
+    def reader(self, schema: StructType) -> DataSourceReader:
+        return SQLiteReader(self.options, schema)
+
+
+def read_sqlite_table(spark: SparkSession, paths: list[str], table: str,
+                      schema: StructType, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
+    """One table of one or many SQLite files, read in parallel rowid ranges."""
+    spark.dataSource.register(SQLiteDataSource)
+    return (spark.read.format("sqlite").schema(schema).option("paths", ",".join(paths))
+            .option("table", table).option("rowsPerPartition", str(rows_per_partition)).load())
+
+
+def read_sqlite_legacy(spark: SparkSession, paths: list[str], table: str) -> DataFrame:
+    """A legacy table (``film_work``, ``genre``, ...) from the old SQLite store,
+    in the legacy schema with ``rowid`` as the read order."""
+    return read_sqlite_table(spark, paths, table, schemas.LEGACY[f"legacy_{table}"])
+
+
+def read_jdbc_table(spark: SparkSession, url: str, table: str, properties: dict,
+                    predicates: list[str] | None = None, fetch_size: int = 10_000) -> DataFrame:
+    """A catalog table over JDBC, one task per predicate (for example one per
+    range of ``modified``), each streaming with ``fetch_size`` rows per fetch."""
+    props = {**properties, "fetchsize": str(fetch_size)}
+    if predicates:
+        return spark.read.jdbc(url, table, predicates=predicates, properties=props)
+    return spark.read.jdbc(url, table, properties=props)

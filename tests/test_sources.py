@@ -1,0 +1,26 @@
+import sqlite3
+
+from cinedex.sources.legacy_sqlite import read_sqlite_legacy
+
+
+def test_sqlite_legacy_scan_reads_every_row_in_ranges(spark, tmp_path):
+    # Made-up legacy rows for the test, with a gap in rowid, NULLs and odd text.
+    paths = []
+    for part in range(2):
+        path = str(tmp_path / f"legacy{part}.sqlite")
+        with sqlite3.connect(path) as conn:
+            conn.execute("CREATE TABLE person (id TEXT, full_name TEXT, created_at TEXT, updated_at TEXT)")
+            rows = [(f"id-{part}-{i}", None if i % 5 == 0 else f"Name {i}", "2021-06-16 20:14:09.221838+00", "n/a")
+                    for i in range(25)]
+            conn.executemany("INSERT INTO person VALUES (?, ?, ?, ?)", rows)
+            conn.execute("DELETE FROM person WHERE rowid = 7")
+        paths.append(path)
+    df = read_sqlite_legacy(spark, paths, "person")
+    spark_rows = sorted(tuple(r) for r in df.collect())
+    direct = []
+    for path in paths:
+        with sqlite3.connect(path) as conn:
+            direct += conn.execute("SELECT rowid, id, full_name, created_at, updated_at FROM person").fetchall()
+    assert spark_rows == sorted(direct)
+    small = read_sqlite_legacy(spark, paths, "person")
+    assert small.rdd.getNumPartitions() >= 2
