@@ -511,3 +511,15 @@ def documents_after_edits(spark: SparkSession, base: str, target: str | None = N
     out = target or new_job_dir(spark, "edits")
     apply_catalog_edits(spark, base, out, clock)
     return documents.film_documents(Catalog.read(spark, out))
+
+
+def compact_document_store(spark: SparkSession, base: str, store: str | None = None,
+                           target: str | None = None) -> DataFrame:
+    """Backfill a store, sync it again in catch-up rounds, then compact it: the
+    latest version of every document rewritten as one batch in a new folder,
+    so reads stop paying for superseded versions.  Returns the compacted store."""
+    docs, cursors = _store(spark, store, "compact-source")
+    catalog = Catalog.read(spark, base)
+    sync.backfill(catalog, docs, cursors)
+    sync.catch_up_sync(catalog, docs, CursorLog(spark, f"{docs.path}/cursor-rerun"))
+    return docs.compact(target or new_job_dir(spark, "compacted")).read()

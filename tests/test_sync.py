@@ -131,3 +131,12 @@ def test_unkeyed_append_adds_copies(spark, tmp_path):
                for r in first)
     second = jobs.append_unkeyed_documents(spark, base, folder=folder).collect()
     assert len(second) == 2 * n and {r._id for r in first} <= {r._id for r in second}
+
+
+def test_compaction_keeps_latest_documents(spark, tmp_path):
+    base = data_dir("odd")
+    expected = spark_rows(jobs.film_search_documents(spark, base))
+    compacted = jobs.compact_document_store(spark, base, store=str(tmp_path / "s"), target=str(tmp_path / "c"))
+    assert spark_rows(compacted) == expected
+    versions = spark.read.parquet(str(tmp_path / "c" / "documents"))
+    assert versions.count() == len(expected)
