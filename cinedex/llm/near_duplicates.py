@@ -20,13 +20,15 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from cinedex.llm import textunits as tu
 from cinedex.llm.batches import map_rows, read_table
+from cinedex.llm.meeting import PACKED, compare, pack
 from cinedex.session import materialize
 
 WORDS = 5
 # Documents link when 100 * common shingles >= LINK * shingles of either.
 LINK = 75
-# Rounds of new pivots before what is left in a region is compared directly.
-ROUNDS = 3
+
+# One shingle that several sets hold, told for one of them.
+SHARED = np.dtype([("set_key", "i8"), ("n", "i4"), ("shingle", "u8"), ("spread", "u1")])
 
 
 def set_key(shingles: np.ndarray) -> int:
@@ -57,17 +59,14 @@ def _from_bytes(data: bytes) -> np.ndarray:
 
 
 def shared_shingles(docs: DataFrame, ranges: int) -> DataFrame:
-    """Per set, the shingles that another set has too: set_key, n, shingles, spread.
+    """The shingles of every set that another set has too, packed by set.
 
     Each batch of documents sends its shingles by hash range, one row per range;
     a range sees every holder of its shingles. ``spread`` is a coarse count of
-    the holders, the same in all rows. A set comes back in up to ``ranges`` rows.
+    the holders, the same for all of them.
     """
     packed = pa.schema({"range": pa.int32(), "shingles": pa.binary(), "owners": pa.binary(),
                         "keys": pa.binary(), "sizes": pa.binary()})
-    shared = pa.schema({"set_key": pa.int64(), "n": pa.int64(), "shingles": pa.binary(),
-                        "spread": pa.binary()})
-
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = {set_key(s): s for s in (tu.shingle_set(t.as_py(), WORDS) for t in batch.column(0))}
@@ -109,18 +108,14 @@ def shared_shingles(docs: DataFrame, ranges: int) -> DataFrame:
         _, at, holders = np.unique(value, return_inverse=True, return_counts=True)
         spread = np.minimum(8 * np.log2(holders), 255).astype(np.uint8)[at]
         more = holders[at] > 1
-        value, key, size, spread = value[more], key[more], size[more], spread[more]
-        order = np.argsort(key, kind="stable")
-        value, key, size, spread = value[order], key[order], size[order], spread[order]
-        first = np.flatnonzero(np.diff(key, prepend=key[:1] - 1)) if len(key) else np.empty(0, int)
-        ends = np.append(first[1:], len(key))
-        return pa.table({"set_key": key[first], "n": size[first].astype(np.int64),
-                         "shingles": [value[a:b].tobytes() for a, b in zip(first, ends)],
-                         "spread": [spread[a:b].tobytes() for a, b in zip(first, ends)]},
-                        schema=shared)
+        out = np.zeros(int(more.sum()), SHARED)
+        for name, column in (("set_key", key), ("n", size), ("shingle", value), ("spread", spread)):
+            out[name] = column[more]
+        out = out[np.argsort(out["set_key"], kind="stable")]
+        return pa.Table.from_batches([pack(tu.mix(out["set_key"].astype(np.uint64)), out, ranges)])
 
     sent = docs.select("text").mapInArrow(send, from_arrow_schema(packed))
-    return sent.groupBy("range").applyInArrow(meet, from_arrow_schema(shared))
+    return sent.groupBy("range").applyInArrow(meet, from_arrow_schema(PACKED))
 
 
 def candidate_sets(shared: DataFrame) -> DataFrame:
@@ -131,21 +126,24 @@ def candidate_sets(shared: DataFrame) -> DataFrame:
     to meet. Shingles of one set alone come first and join nothing, so ``rare``
     is what the quarter still holds after them; sets without any can't link.
     """
-    def run(rows: dict[str, list]) -> dict[str, list]:
-        out: dict[str, list] = {"set_key": [], "n": [], "common": [], "rare": []}
-        for key, n, parts in zip(rows["set_key"], rows["n"], rows["parts"], strict=True):
-            values = np.frombuffer(b"".join(p["shingles"] for p in parts), np.uint64)
-            spread = np.frombuffer(b"".join(p["spread"] for p in parts), np.uint8)
-            quarter = n - -(-LINK * n // 100) + 1 - (n - len(values))
+    schema = pa.schema({"set_key": pa.int64(), "n": pa.int64(), "common": pa.list_(pa.int64()),
+                        "rare": pa.list_(pa.int64())})
+
+    def gather(rows: np.ndarray) -> pa.Table:
+        rows = rows[np.lexsort((rows["shingle"], rows["spread"], rows["set_key"]))]
+        first = np.flatnonzero(np.diff(rows["set_key"], prepend=rows["set_key"][:1] - 1))
+        out: dict[str, list] = {name: [] for name in schema.names}
+        for a, b in zip(first, np.append(first[1:], len(rows))):
+            n = int(rows["n"][a])
+            quarter = n - -(-LINK * n // 100) + 1 - (n - int(b - a))
             if quarter > 0:
-                values = values[np.lexsort((values, spread))].view(np.int64)
-                for name, value in zip(out, (key, n, values, values[:quarter]), strict=True):
+                common = rows["shingle"][a:b].astype(np.int64)
+                for name, value in zip(out, (int(rows["set_key"][a]), n, common, common[:quarter]),
+                                       strict=True):
                     out[name].append(value)
-        return out
+        return pa.table(out, schema=schema)
 
-    parts = shared.groupBy("set_key", "n").agg(F.collect_list(F.struct("shingles", "spread")).alias("parts"))
-    return map_rows(parts, run, {"set_key": pa.int64(), "n": pa.int64(),
-                                 "common": pa.list_(pa.int64()), "rare": pa.list_(pa.int64())})
+    return compare(shared, SHARED, gather, schema)
 
 
 def measure(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -186,17 +184,17 @@ def components(links: DataFrame) -> DataFrame:
         state = now
 
 
-def linked_sets(sets: DataFrame, rounds: int = ROUNDS) -> DataFrame:
+def linked_sets(sets: DataFrame) -> DataFrame:
     """Components of linking sets: node, root.
 
     The sets that share a rare shingle choose the one of lowest hash as their
     pivot; all that chose one pivot are its region, and a set at the border of
-    several is in each of them. Every set is measured against its pivots. Then
-    each region takes a new pivot among the sets that are not yet in the
-    component of its first, and measures it against all within the triangle
-    inequality's window: a set can link to another only if their distances from
-    the first pivot differ by a quarter at most. After ``rounds`` pivots few such
-    sets are left, and they are measured against everything in their window.
+    several is in each of them. Every set is measured against its pivots. Those
+    that end up outside their pivot's component go on: each region takes a new
+    pivot among them, then measures them against an eighth of the region, which
+    joins most of them to the rest, and at last measures what is still apart
+    against the whole region. Sets whose distances from the first pivot differ by
+    more than a quarter can't link, by the triangle inequality, and are left out.
     """
     rank = F.xxhash64("set_key", F.lit(1))
     meets = sets.select("set_key", F.explode("rare").alias("shingle"))
@@ -210,16 +208,18 @@ def linked_sets(sets: DataFrame, rounds: int = ROUNDS) -> DataFrame:
                                   ).distinct()).join(sets.select("set_key", "n"), "set_key")
     links = measured.where("linked").select("a", "b")
     roots = components(links)
-    for step in range(rounds + 1):
+    for step in ("pivot", "eighth", "region"):
         root = roots.select(F.col("node").alias("set_key"), "root")
         now = at.join(root, "set_key", "left").withColumn("root", F.coalesce("root", "set_key"))
         first = roots.select(F.col("node").alias("pivot"), F.col("root").alias("pivot_root"))
         apart = now.join(first, "pivot", "left").where(
             F.col("root") != F.coalesce("pivot_root", "pivot")).drop("pivot_root")
-        if step < rounds:
+        if step == "pivot":
             apart = apart.groupBy("pivot").agg(F.min_by(F.struct("set_key", "distance", "n", "root"),
                                                         rank).alias("s")).select("pivot", "s.*")
         new = apart.select("pivot", *[F.col(c).alias(f"new_{c}") for c in ("set_key", "distance", "n", "root")])
+        if step == "eighth":
+            now = now.where(F.pmod(rank, F.lit(8)) == 0)
         pairs = now.join(new, "pivot").where(
             (F.col("root") != F.col("new_root"))
             & (F.abs(F.col("distance") - F.col("new_distance")) <= (100 - LINK) / 100 + 1e-9)
