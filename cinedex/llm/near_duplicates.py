@@ -194,9 +194,11 @@ def linked_sets(sets: DataFrame) -> DataFrame:
     pivot among them, then measures them against an eighth of the region, which
     joins most of them to the rest, and at last measures what is still apart
     against the whole region. Sets whose distances from the first pivot differ by
-    more than a quarter can't link, by the triangle inequality, and are left out.
+    more than a quarter can't link, by the triangle inequality, and are left out;
+    so are those with too many shingles that no other set has.
     """
     rank = F.xxhash64("set_key", F.lit(1))
+    most = F.least("shared", "new_shared")  # two sets have no more in common than this
     meets = sets.select("set_key", F.explode("rare").alias("shingle"))
     pivots = meets.groupBy("shingle").agg(F.min_by("set_key", rank).alias("pivot"), F.count("*").alias("k"))
     region = meets.join(pivots.where("k > 1"), "shingle").select("set_key", "pivot").distinct()
@@ -205,7 +207,7 @@ def linked_sets(sets: DataFrame) -> DataFrame:
         sets), "distances")
     at = measured.select(F.col("a").alias("set_key"), F.col("b").alias("pivot"), "distance")
     at = at.unionByName(at.select(F.col("pivot").alias("set_key"), "pivot", F.lit(0.0).alias("distance")
-                                  ).distinct()).join(sets.select("set_key", "n"), "set_key")
+                                  ).distinct()).join(sets.select("set_key", "n", F.size("common").alias("shared")), "set_key")
     links = measured.where("linked").select("a", "b")
     roots = components(links)
     for step in ("pivot", "eighth", "region"):
@@ -215,15 +217,15 @@ def linked_sets(sets: DataFrame) -> DataFrame:
         apart = now.join(first, "pivot", "left").where(
             F.col("root") != F.coalesce("pivot_root", "pivot")).drop("pivot_root")
         if step == "pivot":
-            apart = apart.groupBy("pivot").agg(F.min_by(F.struct("set_key", "distance", "n", "root"),
+            apart = apart.groupBy("pivot").agg(F.min_by(F.struct("set_key", "distance", "n", "shared", "root"),
                                                         rank).alias("s")).select("pivot", "s.*")
-        new = apart.select("pivot", *[F.col(c).alias(f"new_{c}") for c in ("set_key", "distance", "n", "root")])
+        new = apart.select("pivot", *[F.col(c).alias(f"new_{c}") for c in ("set_key", "distance", "n", "shared", "root")])
         if step == "eighth":
             now = now.where(F.pmod(rank, F.lit(8)) == 0)
         pairs = now.join(new, "pivot").where(
             (F.col("root") != F.col("new_root"))
             & (F.abs(F.col("distance") - F.col("new_distance")) <= (100 - LINK) / 100 + 1e-9)
-            & (100 * F.least("n", "new_n") >= LINK * F.greatest("n", "new_n")))
+            & (100 * most >= LINK * (F.col("n") + F.col("new_n") - most)))
         pairs = pairs.select(F.least("set_key", "new_set_key").alias("a"),
                              F.greatest("set_key", "new_set_key").alias("b")).distinct()
         found = materialize(measure(pairs, sets).where("linked").select("a", "b"), "distances")
