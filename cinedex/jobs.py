@@ -23,7 +23,7 @@ from cinedex.sources.tables import Catalog, read_edits, read_search_queries, tab
 
 # Default cursor and window of the look-back sync: re-read the last week
 # before the start of 2025 (UTC).
-LOOKBACK_CURSOR = (dt.datetime(2025, 1, 1), "")
+LOOKBACK_CURSOR = (dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc), "")
 LOOKBACK = dt.timedelta(days=7)
 
 
@@ -327,14 +327,24 @@ def _plan(spark: SparkSession, base: str, targets=migration.PARENTS + migration.
     return catalog, migration.plan_migration(catalog, migration.read_conformed(spark, base), targets)
 
 
-def insert_absent_films(spark: SparkSession, base: str) -> DataFrame:
-    """The legacy films the migration inserts."""
-    return _plan(spark, base, ("film_work",))[1].inserted["film_work"]
+def _append(rows: DataFrame, target: str, name: str) -> DataFrame:
+    """Append ``rows`` to a catalog table and return them, computed once."""
+    rows = materialize(rows, name)
+    rows.write.mode("append").parquet(table_path(target, name))
+    return rows
 
 
-def insert_absent_credits(spark: SparkSession, base: str) -> DataFrame:
-    """The legacy credits the migration inserts, after films and people."""
-    credits = _plan(spark, base, ("person_film_work",))[1].inserted["person_film_work"]
+def insert_absent_films(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Append the legacy films that are absent to ``film_work`` under ``target``; return them."""
+    absent = _plan(spark, base, ("film_work",))[1].inserted["film_work"]
+    return _append(absent, target or new_job_dir(spark, "insert-films"), "film_work")
+
+
+def insert_absent_credits(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Append the legacy credits that are absent, given the migrated films and people,
+    to ``person_film_work`` under ``target``; return them."""
+    absent = _plan(spark, base, ("person_film_work",))[1].inserted["person_film_work"]
+    credits = _append(absent, target or new_job_dir(spark, "insert-credits"), "person_film_work")
     return credits.select("id", "film_work_id", "person_id", "role", "created")
 
 
@@ -368,13 +378,15 @@ def documents_after_migration(spark: SparkSession, base: str, target: str | None
     catalog, plan = _plan(spark, base)
     migration.write_migration(spark, base, plan, out)
     appended = Catalog.read(spark, out)
+    if out.rstrip("/") == base.rstrip("/"):  # the catalog was its own target
+        return documents.film_documents(appended)
     merged = Catalog(**{name: catalog.table(name).unionByName(appended.table(name))
                         for name in Catalog.TABLES})
     return documents.film_documents(merged)
 
 
 def full_catalog_reload(spark: SparkSession, base: str, target: str | None = None,
-                        confirm: bool = True) -> DataFrame:
+                        confirm: bool = False) -> DataFrame:
     """Opt-in full reload: migrate the legacy tables into empty catalog tables
     under ``target`` (overwritten); one row count per catalog table."""
     if not confirm:
@@ -506,11 +518,15 @@ def apply_catalog_edits(spark: SparkSession, base: str, target: str | None = Non
     return outcomes.select("edit_id", "entity", "outcome")
 
 
-def documents_after_edits(spark: SparkSession, base: str, target: str | None = None, clock=None) -> DataFrame:
-    """Apply the edit log, then rebuild every film's document from the edited tables."""
+def documents_after_edits(spark: SparkSession, base: str, target: str | None = None, clock=None,
+                          store: str | None = None) -> DataFrame:
+    """Apply the edit log, rebuild every film's document from the edited tables and
+    upsert them into the document store; return the rebuilt documents."""
     out = target or new_job_dir(spark, "edits")
     apply_catalog_edits(spark, base, out, clock)
-    return documents.film_documents(Catalog.read(spark, out))
+    docs, _ = _store(spark, store, "edited-documents")
+    docs.create()
+    return docs.batch(docs.upsert(documents.film_documents(Catalog.read(spark, out)), "edits"))
 
 
 def compact_document_store(spark: SparkSession, base: str, store: str | None = None,

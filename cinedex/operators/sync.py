@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from cinedex.operators.documents import film_documents
 from cinedex.plans.ranking import top_k, with_position, with_running_sums
-from cinedex.sources.docstore import CursorLog, DocumentStore, _now_micros
+from cinedex.sources.docstore import CursorLog, DocumentStore
 from cinedex.session import materialize
 from cinedex.sources.tables import Catalog
 
@@ -98,8 +98,7 @@ def sync_entity(table: DataFrame, build: Callable[[DataFrame], DataFrame], store
     new_cursor = last_cursor(changed, time_col, key)
     if new_cursor is None:
         return SyncResult(build(changed.limit(0)), cursor)
-    label = batch or f"sync-{new_cursor[0].isoformat()}-{new_cursor[1]}"
-    store.upsert(build(changed), label)
+    label = store.upsert(build(changed), batch or "sync")
     cursors.save(*new_cursor)
     return SyncResult(store.batch(label), new_cursor)
 
@@ -134,6 +133,11 @@ def backfill(catalog: Catalog, store: DocumentStore, cursors: CursorLog,
     return store.read()
 
 
+# Rounds whose documents one job writes before their cursors are saved: a
+# million films at 100 a round.
+SLICE_ROUNDS = 10_000
+
+
 # --- catch-up in rounds ----------------------------------------------------------------
 
 def catch_up_rounds(film_work: DataFrame, cursor=None, batch_size: int = BATCH_SIZE) -> DataFrame:
@@ -151,17 +155,15 @@ def catch_up_rounds(film_work: DataFrame, cursor=None, batch_size: int = BATCH_S
 
 def catch_up_sync(catalog: Catalog, store: DocumentStore, cursors: CursorLog,
                   batch_size: int = BATCH_SIZE, stop_after: int | None = None,
-                  save_last_cursor: bool = True) -> DataFrame:
+                  save_last_cursor: bool = True, slice_rounds: int = SLICE_ROUNDS) -> DataFrame:
     """Catch the store up in rounds of ``batch_size`` films from the saved cursor.
 
-    Every round's documents are written in one job, as one store batch
-    labelled by the cursor the run started from, so a run replayed after a
-    crash overwrites exactly what it wrote.  The rounds' cursors are
-    appended after the write, in round order; a restart from any of them
-    rewrites the later rounds' documents, which replaces them whole.  ``stop_after`` stops after
-    that many rounds; with ``save_last_cursor`` off, the stop falls between
-    the last round's write and its cursor save.  Returns one row per round:
-    batch_no, film_count, last_modified, last_id.
+    Rounds are written in slices of ``slice_rounds``: one job writes a
+    slice's documents, then its cursors are saved.  A run that fails starts
+    again after the last finished slice.  ``stop_after`` stops after that many
+    rounds; with ``save_last_cursor`` off, the stop falls between the last
+    round's write and its cursor save.  Returns one row per round: batch_no,
+    film_count, last_modified, last_id.
     """
     store.create()
     rounds = catch_up_rounds(catalog.film_work, cursors.latest(), batch_size)
@@ -169,19 +171,18 @@ def catch_up_sync(catalog: Catalog, store: DocumentStore, cursors: CursorLog,
         rounds = rounds.where(F.col("batch_no") <= stop_after)
     report = materialize(rounds.groupBy("batch_no").agg(
         F.count("*").alias("film_count"),
-        F.min(F.struct("modified", "id")).alias("_first"),
         F.max(F.struct("modified", "id")).alias("_last")))
-    start = cursors.latest()
-    label = "catch-up-" + ("start" if start is None else f"{start[0].isoformat()}-{start[1]}")
-    films = catalog.film_work.join(rounds.select("id"), "id", "left_semi")
-    store.upsert(film_documents(catalog, films), label)
-    saved = report
-    if not save_last_cursor:
-        saved = report.join(report.agg(F.max("batch_no").alias("_max")), F.col("batch_no") < F.col("_max"))
-    seq = _now_micros()
-    cursors.save_many(saved.select((F.lit(seq) + F.col("batch_no")).alias("seq"),
-                                   F.col("_last.modified").alias("cursor_modified"),
-                                   F.col("_last.id").alias("cursor_id")))
+    last = report.agg(F.max("batch_no")).first()[0] or 0
+    for first in range(1, last + 1, slice_rounds):
+        in_slice = F.col("batch_no").between(first, first + slice_rounds - 1)
+        films = catalog.film_work.join(rounds.where(in_slice).select("id"), "id", "left_semi")
+        store.upsert(film_documents(catalog, films), "catch-up")
+        saved = report.where(in_slice)
+        if not save_last_cursor:
+            saved = saved.where(F.col("batch_no") < last)
+        cursors.save_many(saved.select(F.col("batch_no").alias("round"),
+                                       F.col("_last.modified").alias("cursor_modified"),
+                                       F.col("_last.id").alias("cursor_id")))
     return report.select("batch_no", "film_count", F.col("_last.modified").alias("last_modified"),
                          F.col("_last.id").alias("last_id"))
 

@@ -34,7 +34,7 @@ ADMIN_COLUMNS = {
 }
 
 # Published response schema: an id is a UUID, 8-4-4-4-12 hex digits.
-UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$"
+UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}\z"
 
 
 def admin_list(table: DataFrame, entity: str, sort: str | None = None,

@@ -16,18 +16,13 @@ from pyspark.sql import functions as F
 
 # A key is hot when it holds more rows than one task should join on its own.
 HOT_KEY_ROWS = 2_000_000
-# At most this many hot keys are split off; the broadcast holds their rows.
-MAX_HOT_KEYS = 1_000
 
 
-def hot_keys(df: DataFrame, key: str, hot_rows: int = HOT_KEY_ROWS,
-             max_keys: int = MAX_HOT_KEYS) -> list:
-    """The keys holding at least ``hot_rows`` rows, largest first, at most
-    ``max_keys`` of them (a bounded top-k of a per-key count)."""
+def hot_keys(df: DataFrame, key: str, hot_rows: int = HOT_KEY_ROWS) -> list:
+    """The keys holding at least ``hot_rows`` rows; there are at most as many
+    as the table's rows divided by ``hot_rows``."""
     counts = df.where(F.col(key).isNotNull()).groupBy(key).count()
-    rows = (counts.where(F.col("count") >= hot_rows).orderBy(F.col("count").desc())
-            .limit(max_keys).collect())
-    return [r[0] for r in rows]
+    return [r[0] for r in counts.where(F.col("count") >= hot_rows).collect()]
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:

@@ -43,10 +43,6 @@ def shared_dir(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
         folder = spark.sparkContext.getCheckpointDir()
-    if not folder:
-        # Without a checkpoint folder, the session's warehouse is the shared
-        # place where its tables live.
-        folder = spark.conf.get("spark.sql.warehouse.dir", None)
     if not folder:
         raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder")
     ensure_checkpoint_dir(spark, folder)

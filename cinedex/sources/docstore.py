@@ -2,19 +2,19 @@
 
 Parquet has no MERGE, and a job must never overwrite the files it is
 reading.  The store therefore appends each batch under its own ``batch``
-partition, with a write sequence number; a replayed batch overwrites only
-its own partition (dynamic partition overwrite), which makes writes
-idempotent.  Reading takes the latest version of every id (largest
-sequence), so an upsert replaces whole documents and leaves other ids
-alone.  ``compact`` rewrites the latest versions to a new folder.
+partition, with a write sequence number.  Reading takes the latest version
+of every id (largest sequence), so an upsert replaces whole documents,
+leaves other ids alone, and may be replayed.  ``compact`` rewrites the latest versions to a new folder.
 
 The sync cursor is kept beside it as an append-only log of
-``(seq, cursor_modified, cursor_id)`` rows; the latest row is the cursor.
+``(seq, round, cursor_modified, cursor_id)`` rows; the latest row, by write
+and then by round, is the cursor.
 """
 
 from __future__ import annotations
 
 import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,19 +62,20 @@ class DocumentStore:
         empty = self.spark.createDataFrame([], self.stored_schema)
         empty.write.mode("errorifexists").partitionBy(BATCH).parquet(self.data_path)
 
-    def upsert(self, docs: DataFrame, batch) -> None:
-        """Write ``docs`` as batch ``batch``; a replay of the batch replaces it.
+    def upsert(self, docs: DataFrame, batch: str) -> str:
+        """Append ``docs`` as a batch of its own and return the batch's label.
 
-        ``batch`` is a label, or a Column labelling each row, which writes
-        several batches in one job (one partition each).
+        The label is ``batch`` with a fresh suffix, so no write ever touches
+        another one's documents. A replayed batch adds the same documents
+        again, and reading takes one version of each.
         """
         if not self.exists():
             raise FileNotFoundError(f"document store {self.path} does not exist")
-        label = F.lit(batch) if isinstance(batch, str) else batch
+        label = f"{batch}-{uuid.uuid4().hex}"
         rows = docs.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields],
-                           F.lit(_now_micros()).alias(SEQ), label.alias(BATCH))
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BATCH).parquet(self.data_path))
+                           F.lit(_now_micros()).alias(SEQ), F.lit(label).alias(BATCH))
+        rows.write.mode("append").partitionBy(BATCH).parquet(self.data_path)
+        return label
 
     def versions(self) -> DataFrame:
         """Every stored version of every document."""
@@ -107,6 +108,7 @@ class DocumentStore:
 
 CURSOR_SCHEMA = StructType([
     StructField("seq", LongType(), False),
+    StructField("round", LongType(), False),
     StructField("cursor_modified", TimestampType(), True),
     StructField("cursor_id", StringType(), True),
 ])
@@ -119,12 +121,12 @@ class CursorLog:
         self.spark, self.path = spark, path.rstrip("/")
 
     def save(self, modified, film_id) -> None:
-        row = [(_now_micros(), modified, film_id)]
+        row = [(_now_micros(), 0, modified, film_id)]
         self.spark.createDataFrame(row, CURSOR_SCHEMA).write.mode("append").parquet(self.path)
 
     def save_many(self, cursors: DataFrame) -> None:
-        """Append several cursors at once; ``cursors`` has ``seq`` ordering them."""
-        cursors.select(*[F.col(f.name).cast(f.dataType) for f in CURSOR_SCHEMA.fields]) \
+        """Append several cursors at once; ``round`` orders them."""
+        cursors.withColumn("seq", F.lit(_now_micros())).select(*[F.col(f.name).cast(f.dataType) for f in CURSOR_SCHEMA.fields]) \
             .write.mode("append").parquet(self.path)
 
     def entries(self) -> DataFrame:
@@ -134,5 +136,5 @@ class CursorLog:
         """``(modified, id)`` of the latest entry, or None when nothing is saved."""
         if not path_exists(self.spark, self.path):
             return None
-        rows = self.entries().orderBy(F.col("seq").desc()).limit(1).collect()
+        rows = self.entries().orderBy(F.col("seq").desc(), F.col("round").desc()).limit(1).collect()
         return (rows[0].cursor_modified, rows[0].cursor_id) if rows else None

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cinedex import jobs
+from cinedex.functions import parse
 from cinedex.operators import migration
 from cinedex.sources.tables import Catalog
 from tests.helpers import data_dir, spark_rows
@@ -126,8 +127,24 @@ def test_counts_add_up_and_rerun_inserts_nothing(spark, tmp_path):
 def test_reload_keeps_first_clean_row_per_id(spark, tmp_path):
     base = data_dir("sf0.01")
     counts = {r.target_table: r.row_count
-              for r in jobs.full_catalog_reload(spark, base, target=str(tmp_path / "r")).collect()}
+              for r in jobs.full_catalog_reload(spark, base, target=str(tmp_path / "r"), confirm=True).collect()}
     films = jobs.conform_legacy_films(spark, base).where(F.size("problems") == 0)
     assert counts["film_work"] == films.select("id").distinct().count()
     with pytest.raises(ValueError):
-        jobs.full_catalog_reload(spark, base, confirm=False)
+        jobs.full_catalog_reload(spark, base)
+
+
+def test_absent_films_and_credits_reach_their_tables(spark, tmp_path):
+    base, target = data_dir("sf0.001"), str(tmp_path / "t")
+    for job, name in ((jobs.insert_absent_films, "film_work"),
+                      (jobs.insert_absent_credits, "person_film_work")):
+        returned = {r.id for r in job(spark, base, target=target).collect()}
+        assert returned == {r.id for r in spark.read.parquet(f"{target}/{name}.parquet").collect()}
+
+
+def test_ids_and_times_ending_in_a_newline_are_refused(spark):
+    text = "0b105f87-e0a5-45dc-8ce7-f8632088f390"  # made up for the test
+    row = spark.createDataFrame([(text + "\n", "2020-01-01\n", text)], "a string, b string, c string")
+    got = row.select(parse.parse_uuid(F.col("a")), parse.parse_timestamp(F.col("b")),
+                     parse.parse_uuid(F.col("c"))).first()
+    assert tuple(got) == (None, None, text)

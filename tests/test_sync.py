@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cinedex import jobs
 from cinedex.operators import documents, export, sync
+from cinedex.sources.docstore import CursorLog, DocumentStore
 from cinedex.sources.tables import Catalog
 from tests.helpers import assert_same, data_dir, duck, spark_rows
 
@@ -140,3 +141,33 @@ def test_compaction_keeps_latest_documents(spark, tmp_path):
     assert spark_rows(compacted) == expected
     versions = spark.read.parquet(str(tmp_path / "c" / "documents"))
     assert versions.count() == len(expected)
+
+
+def test_syncs_into_one_store_keep_earlier_documents(spark, tmp_path):
+    """A backfill, a look-back sync and a later incremental sync share one store."""
+    base, store = data_dir("sf0.001"), str(tmp_path / "s")
+    expected = spark_rows(jobs.full_document_backfill(spark, base, store=store))
+    jobs.lookback_incremental_sync(spark, base, store=store)
+    jobs.incremental_document_sync(spark, base, cursor=jobs.LOOKBACK_CURSOR, store=store)
+    assert spark_rows(DocumentStore(spark, store).read()) == expected
+
+
+def test_catch_up_resumes_after_the_last_finished_slice(spark, tmp_path, monkeypatch):
+    base = data_dir("sf0.001")
+    catalog = Catalog.read(spark, base)
+    store, cursors = DocumentStore(spark, str(tmp_path / "s")), CursorLog(spark, str(tmp_path / "c"))
+    upsert, calls = DocumentStore.upsert, []
+
+    def fails_second(self, docs, batch):
+        calls.append(batch)
+        if len(calls) == 2:
+            raise OSError("the write failed")
+        return upsert(self, docs, batch)
+
+    monkeypatch.setattr(DocumentStore, "upsert", fails_second)
+    with pytest.raises(OSError):
+        sync.catch_up_sync(catalog, store, cursors, batch_size=50, slice_rounds=2)
+    left = sync.catch_up_sync(catalog, store, cursors, batch_size=50, slice_rounds=2)
+    films = catalog.film_work.count()
+    assert sum(r.film_count for r in left.collect()) == films - 100
+    assert store.read().count() == films
