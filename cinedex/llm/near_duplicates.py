@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -26,6 +26,8 @@ from cinedex.session import materialize
 WORDS = 5
 # Documents link when 100 * common shingles >= LINK * shingles of either.
 LINK = 75
+# Bits of a set's signature; each shingle flips one.
+SIGNATURE_BITS = 1024
 
 # One shingle that several sets hold, told for one of them.
 SHARED = np.dtype([("set_key", "i8"), ("n", "i4"), ("shingle", "u8"), ("spread", "u1")])
@@ -119,14 +121,18 @@ def shared_shingles(docs: DataFrame, ranges: int) -> DataFrame:
 
 
 def candidate_sets(shared: DataFrame) -> DataFrame:
-    """Sets that may link: set_key, n, common (their shared shingles) and rare.
+    """Sets that may link: set_key, n, typical, bits, common (their shared shingles) and rare.
 
     Two sets that link share one of the first quarter of their shingles (and one
     more) in any order that is the same for all; rarest first leaves the fewest
     to meet. Shingles of one set alone come first and join nothing, so ``rare``
     is what the quarter still holds after them; sets without any can't link.
+    ``typical`` is the mean ``spread`` of a set's shingles: a text that others were
+    edited from has more of it than they have. ``bits`` is a signature of ``common``:
+    two of them differ in no more bits than the sets do in shingles.
     """
-    schema = pa.schema({"set_key": pa.int64(), "n": pa.int64(), "common": pa.list_(pa.int64()),
+    schema = pa.schema({"set_key": pa.int64(), "n": pa.int64(), "typical": pa.float64(),
+                        "bits": pa.list_(pa.int64()), "common": pa.list_(pa.int64()),
                         "rare": pa.list_(pa.int64())})
 
     def gather(rows: np.ndarray) -> pa.Table:
@@ -138,8 +144,11 @@ def candidate_sets(shared: DataFrame) -> DataFrame:
             quarter = n - -(-LINK * n // 100) + 1 - (n - int(b - a))
             if quarter > 0:
                 common = rows["shingle"][a:b].astype(np.int64)
-                for name, value in zip(out, (int(rows["set_key"][a]), n, common, common[:quarter]),
-                                       strict=True):
+                typical = float(rows["spread"][a:b].sum(dtype=np.int64)) / n
+                flips = np.bincount(common & (SIGNATURE_BITS - 1), minlength=SIGNATURE_BITS)
+                bits = np.packbits((flips & 1).astype(np.uint8)).view(np.int64)
+                row = (int(rows["set_key"][a]), n, typical, bits, common, common[:quarter])
+                for name, value in zip(out, row, strict=True):
                     out[name].append(value)
         return pa.table(out, schema=schema)
 
@@ -187,27 +196,37 @@ def components(links: DataFrame) -> DataFrame:
 def linked_sets(sets: DataFrame) -> DataFrame:
     """Components of linking sets: node, root.
 
-    The sets that share a rare shingle choose the one of lowest hash as their
-    pivot; all that chose one pivot are its region, and a set at the border of
+    The sets that share a rare shingle choose the most typical one as their
+    pivot, which edited copies of one text link with directly; all that chose one pivot are its region, and a set at the border of
     several is in each of them. Every set is measured against its pivots. Those
     that end up outside their pivot's component go on: each region takes a new
     pivot among them, then measures them against an eighth of the region, which
     joins most of them to the rest, and at last measures what is still apart
     against the whole region. Sets whose distances from the first pivot differ by
     more than a quarter can't link, by the triangle inequality, and are left out;
-    so are those with too many shingles that no other set has.
+    so are those with too many shingles that no other set has, or whose signatures
+    differ too much.
     """
     rank = F.xxhash64("set_key", F.lit(1))
-    most = F.least("shared", "new_shared")  # two sets have no more in common than this
-    meets = sets.select("set_key", F.explode("rare").alias("shingle"))
-    pivots = meets.groupBy("shingle").agg(F.min_by("set_key", rank).alias("pivot"), F.count("*").alias("k"))
+    choice = F.struct(-F.col("typical"), rank)
+    differ = F.aggregate(F.zip_with("bits", "new_bits", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
+                         F.lit(0), lambda total, n: total + n)
+
+    def may_link(most: Column) -> Column:
+        """Whether two sets link if they have ``most`` shingles in common."""
+        return 100 * most >= LINK * (F.col("n") + F.col("new_n") - most)
+
+    meets = sets.select("set_key", "typical", F.explode("rare").alias("shingle"))
+    pivots = meets.groupBy("shingle").agg(F.min_by("set_key", choice).alias("pivot"), F.count("*").alias("k"))
     region = meets.join(pivots.where("k > 1"), "shingle").select("set_key", "pivot").distinct()
     measured = materialize(measure(
         region.where("set_key != pivot").select(F.col("set_key").alias("a"), F.col("pivot").alias("b")),
         sets), "distances")
     at = measured.select(F.col("a").alias("set_key"), F.col("b").alias("pivot"), "distance")
     at = at.unionByName(at.select(F.col("pivot").alias("set_key"), "pivot", F.lit(0.0).alias("distance")
-                                  ).distinct()).join(sets.select("set_key", "n", F.size("common").alias("shared")), "set_key")
+                                  ).distinct()).join(
+        sets.select("set_key", "typical", "n", "bits", F.size("common").alias("shared")), "set_key")
+    fields = ("set_key", "distance", "n", "bits", "shared", "root")
     links = measured.where("linked").select("a", "b")
     roots = components(links)
     for step in ("pivot", "eighth", "region"):
@@ -217,15 +236,15 @@ def linked_sets(sets: DataFrame) -> DataFrame:
         apart = now.join(first, "pivot", "left").where(
             F.col("root") != F.coalesce("pivot_root", "pivot")).drop("pivot_root")
         if step == "pivot":
-            apart = apart.groupBy("pivot").agg(F.min_by(F.struct("set_key", "distance", "n", "shared", "root"),
-                                                        rank).alias("s")).select("pivot", "s.*")
-        new = apart.select("pivot", *[F.col(c).alias(f"new_{c}") for c in ("set_key", "distance", "n", "shared", "root")])
+            apart = apart.groupBy("pivot").agg(F.min_by(F.struct(*fields), choice).alias("s")).select("pivot", "s.*")
+        new = apart.select("pivot", *[F.col(c).alias(f"new_{c}") for c in fields])
         if step == "eighth":
             now = now.where(F.pmod(rank, F.lit(8)) == 0)
         pairs = now.join(new, "pivot").where(
             (F.col("root") != F.col("new_root"))
             & (F.abs(F.col("distance") - F.col("new_distance")) <= (100 - LINK) / 100 + 1e-9)
-            & (100 * most >= LINK * (F.col("n") + F.col("new_n") - most)))
+            & may_link(F.least("shared", "new_shared"))
+            & may_link(F.floor((F.col("shared") + F.col("new_shared") - differ) / 2)))
         pairs = pairs.select(F.least("set_key", "new_set_key").alias("a"),
                              F.greatest("set_key", "new_set_key").alias("b")).distinct()
         found = materialize(measure(pairs, sets).where("linked").select("a", "b"), "distances")
