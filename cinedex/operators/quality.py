@@ -488,24 +488,22 @@ def approx_catalog_profile(catalog: Catalog) -> DataFrame:
 
 # Share of all credits from which a person is reported (the heavy-hitter cut).
 HEAVY_SHARE = 0.01
+# People whose credits one task's sketch tracks; counts are off by at most 3.5 / this of all credits.
+TRACKED_PEOPLE = 100_000
 
 
 def approx_person_film_counts(person_film_work: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
-    """People holding at least ``share`` of all credits, with their credit counts.
+    """People holding at least about ``share`` of all credits, with estimated credit counts.
 
-    One scan of the credits: a grouping-sets aggregation yields every
-    person's count and the grand total together; counts are partial-
-    aggregated map-side, so a prolific person costs one row per partition.
-    The total (one row) is then broadcast to the per-person rows.
+    One pass over the credits: a frequent-items sketch of fixed size and the total
+    are aggregated together. No more than 1 / ``share`` people can qualify.
     """
-    counted = (person_film_work.select("person_id")
-               .groupingSets([["person_id"], []], "person_id")
-               .agg(F.count("*").alias("n"), F.grouping("person_id").alias("_g")))
-    total = counted.where(F.col("_g") == 1).select(F.col("n").alias("_total"), F.lit(1).alias("_k"))
-    people = counted.where(F.col("_g") == 0).withColumn("_k", F.lit(1))
-    return (people.join(F.broadcast(total), "_k")
-            .where(F.col("n") >= F.col("_total") * share)
-            .select("person_id", F.col("n").cast("double").alias("approx_credits")))
+    top = F.expr(f"approx_top_k(person_id, {int(2 / share)}, {TRACKED_PEOPLE}) FILTER (WHERE person_id IS NOT NULL)")
+    summary = person_film_work.agg(F.count("*").alias("total"), top.alias("top"))
+    return (summary.select("total", F.explode("top").alias("person"))
+            .where(F.col("person.count") >= 0.98 * share * F.col("total"))
+            .select(F.col("person.item").alias("person_id"),
+                    F.col("person.count").cast("double").alias("approx_credits")))
 
 
 # --- edit log -------------------------------------------------------------------------------
