@@ -348,9 +348,12 @@ def insert_absent_credits(spark: SparkSession, base: str, target: str | None = N
     return credits.select("id", "film_work_id", "person_id", "role", "created")
 
 
-def migration_rejects(spark: SparkSession, base: str) -> DataFrame:
-    """Every legacy row the migration rejects, with its reasons."""
-    return migration.rejects(_plan(spark, base)[1])
+def migration_rejects(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Write every legacy row the migration rejects to the quarantine under ``target``;
+    return them with their reasons."""
+    plan = _plan(spark, base)[1]
+    migration.write_quarantine(spark, base, plan, target or new_job_dir(spark, "rejects"))
+    return migration.rejects(plan)
 
 
 def migration_rule_report(spark: SparkSession, base: str) -> DataFrame:

@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from cinedex.functions.parse import bad_text, parse_timestamp, parse_uuid
 from cinedex.operators.quality import union_all
 from cinedex.session import materialize, shared_dir
+from cinedex.sources.docstore import path_exists
 from cinedex.sources.tables import Catalog, read_table, table_path
 from cinedex import schemas
 
@@ -301,17 +302,17 @@ def rejects(migration: Migration) -> DataFrame:
     return migration.outcomes.where(F.col("status") == "rejected").select("source_table", "rowid", "reasons")
 
 
-def migrated_catalog(catalog: Catalog, migration: Migration) -> Catalog:
-    """The catalog after the run: existing rows plus inserted rows."""
-    return Catalog(**{name: catalog.table(name).unionByName(migration.inserted[name])
-                      for name in Catalog.TABLES})
-
-
 def write_migration(spark: SparkSession, base: str, migration: Migration, target: str) -> None:
-    """Append inserted rows to the catalog tables under ``target`` and write the
-    quarantine (rejected rows with reasons and their original source values)."""
+    """Append inserted rows to the catalog tables under ``target`` and rejected
+    ones to its quarantine."""
     for name in Catalog.TABLES:
         migration.inserted[name].write.mode("append").parquet(table_path(target, name))
+    write_quarantine(spark, base, migration, target)
+
+
+def write_quarantine(spark: SparkSession, base: str, migration: Migration, target: str) -> None:
+    """Add the rejected rows, with reasons and their original source values, to the
+    quarantine under ``target``; rows that it already holds are not added again."""
     quarantine = []
     for name, spec in LEGACY_SPECS.items():
         raw = read_table(spark, base, spec.source, schemas.LEGACY[spec.source])
@@ -319,7 +320,11 @@ def write_migration(spark: SparkSession, base: str, migration: Migration, target
         quarantine.append(
             rejects(migration).where(F.col("source_table") == spec.source)
             .join(raw.select("rowid", source.alias("source_values")), "rowid"))
-    union_all(quarantine).write.mode("append").parquet(f"{target.rstrip('/')}/_quarantine")
+    rows, path = union_all(quarantine), f"{target.rstrip('/')}/_quarantine"
+    if path_exists(spark, path):
+        held = spark.read.schema(rows.schema).parquet(path)
+        rows = rows.join(held, ["source_table", "rowid", "source_values"], "left_anti").select(*rows.columns)
+    rows.write.mode("append").parquet(path)
 
 
 def rule_report(migration: Migration) -> DataFrame:

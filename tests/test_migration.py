@@ -122,6 +122,16 @@ def test_counts_add_up_and_rerun_inserts_nothing(spark, tmp_path):
     assert again.outcomes.where(F.col("status") == "inserted").count() == 0
     quarantine = spark.read.parquet(f"{target}/_quarantine")
     assert quarantine.count() == sum(r.rejected_rows for r in counts)
+    jobs.migrate_legacy_catalog(spark, base, target=target)
+    assert spark.read.parquet(f"{target}/_quarantine").count() == quarantine.count()
+
+
+def test_rejects_are_written_with_their_source_values(spark, tmp_path):
+    base, target = data_dir("odd"), str(tmp_path / "r")
+    returned = spark_rows(jobs.migration_rejects(spark, base, target=target))
+    written = spark.read.parquet(f"{target}/_quarantine")
+    assert returned and spark_rows(written.select("source_table", "rowid", "reasons")) == returned
+    assert written.where(F.get_json_object("source_values", "$.rowid") == F.col("rowid")).count() == len(returned)
 
 
 def test_reload_keeps_first_clean_row_per_id(spark, tmp_path):
