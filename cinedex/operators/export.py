@@ -8,10 +8,12 @@ option is set explicitly.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinedex.schemas import BULK_ACTION, DOCUMENT_FIELDS, PERSON_REF_FIELDS
+from cinedex.schemas import BULK_ACTION, DOCUMENT, DOCUMENT_FIELDS, PERSON_REF_FIELDS
+from cinedex.session import materialize
+from cinedex.sources.docstore import DocumentStore
 
 JSON_OPTIONS = {"ignoreNullFields": "false"}
 DEFAULT_INDEX = "movies"
@@ -46,13 +48,13 @@ def append_unkeyed(docs: DataFrame, folder: str) -> DataFrame:
     return docs.sparkSession.read.schema("_id string, id string, _source string").parquet(folder)
 
 
-def unknown_document_keys(sources: DataFrame) -> DataFrame:
-    """Documents (``id``, ``_source`` JSON) holding keys the schema does not allow.
+def unknown_keys() -> Column:
+    """The keys of a document's ``_source`` JSON that the schema does not allow.
 
     Top-level keys are checked against the ten document fields and the keys
     of every object in ``actors`` and ``writers`` against the person object's
     two fields; each unknown key is reported once, nested ones as
-    ``actors.<key>`` or ``writers.<key>``.
+    ``actors.<key>`` or ``writers.<key>``.  NULL when ``_source`` is no object.
     """
     allowed = F.array(*[F.lit(c) for c in DOCUMENT_FIELDS])
     allowed_nested = F.array(*[F.lit(c) for c in PERSON_REF_FIELDS])
@@ -64,6 +66,14 @@ def unknown_document_keys(sources: DataFrame) -> DataFrame:
                                                           F.array().cast("array<string>"))))
         found.append(F.transform(F.array_except(keys, allowed_nested),
                                  lambda k: F.concat(F.lit(field + "."), k)))
-    unknown = F.array_sort(F.array_distinct(F.concat(*found)))
-    return (sources.select("id", unknown.alias("unknown_keys"))
-            .where(F.size("unknown_keys") > 0))
+    return F.array_sort(F.array_distinct(F.concat(*found)))
+
+
+def store_valid_documents(sources: DataFrame, store: DocumentStore) -> DataFrame:
+    """Upsert the documents (``id``, ``_source`` JSON) that the schema allows into
+    ``store``; return the refused ones with their unknown keys."""
+    checked = materialize(sources.select("id", "_source", unknown_keys().alias("unknown_keys")), "checked")
+    allowed = F.coalesce(F.size("unknown_keys") == 0, F.lit(False))
+    store.upsert(checked.where(allowed).select(F.from_json("_source", DOCUMENT).alias("doc")).select("doc.*"),
+                 "checked")
+    return checked.where(~allowed).select("id", "unknown_keys")
