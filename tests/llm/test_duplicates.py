@@ -1,5 +1,6 @@
 """Near duplicates and repeated substrings against brute force."""
 
+import random
 from collections import Counter
 
 from cinedex.llm import near_duplicates, substrings
@@ -33,6 +34,22 @@ def test_groups_equal_brute_force(odd_documents, no_documents):
     assert near_duplicates.group_documents(no_documents).count() == 0
 
 
+def test_edits_of_one_text_around_the_threshold(spark, words):
+    rng = random.Random(3)
+    text = rng.choices(words, k=150)
+    rows = []
+    for i in range(150):  # most pairs lie just below the threshold or just above it
+        edited = list(text)
+        for at in rng.sample(range(150), rng.randint(2, 7)):
+            edited[at] = rng.choice(words)
+        rows.append((i, " ".join(edited)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    expected = smallest_linked(docs.collect())
+    assert 1 < len({group for _, _, group in expected}) < 150
+    found = near_duplicates.group_documents(docs).select("doc_id", "n_shingles", "component_id")
+    assert Counter(map(tuple, found.collect())) == expected
+
+
 def test_one_document_of_each_group_stays(odd_documents):
     kept = near_duplicates.keep_one_per_group(odd_documents)
     assert kept.columns == odd_documents.columns
