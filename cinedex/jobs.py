@@ -443,8 +443,7 @@ def admin_search_page(spark: SparkSession, base: str) -> DataFrame:
 
 def films_by_person(spark: SparkSession, base: str) -> DataFrame:
     """Films whose name lists hold the person named by each person query."""
-    return search.films_by_person(read_search_queries(spark, base),
-                                  documents.film_documents(Catalog.read(spark, base)))
+    return search.films_by_person(read_search_queries(spark, base), Catalog.read(spark, base))
 
 
 # --- maintenance -----------------------------------------------------------------------------

@@ -244,37 +244,30 @@ FROM p WHERE NOT film_ok OR NOT other_ok
 
 def _rows_in_shared_keys(df: DataFrame, cols: list[str]) -> DataFrame:
     return (df.groupBy(*cols).count().where(F.col("count") > 1)
-            .agg(F.coalesce(F.sum("count"), F.lit(0)).alias("n")))
+            .agg(F.coalesce(F.sum("count"), F.lit(0)).alias("duplicate_pair")))
 
 
 def catalog_quality_summary(catalog: Catalog) -> DataFrame:
-    """The number of rows breaking each rule, one row per rule, zeros included."""
-    film = catalog.film_work.agg(
-        F.count_if(rating_out_of_range()).alias("rating_range"),
-        F.count_if(F.col("rating").isNull()).alias("rating_null"),
-        F.count_if(bad_type()).alias("type_choice"))
-    gender = catalog.person.agg(F.count_if(bad_gender()).alias("n"))
-    role = catalog.person_film_work.agg(F.count_if(bad_role()).alias("n"))
-    gfw, pfw = link_existence(catalog)
-    orphans = (gfw.agg(F.count_if(~F.col("film_ok") | ~F.col("genre_ok")).alias("n"))
-               .unionByName(pfw.agg(F.count_if(~F.col("film_ok") | ~F.col("person_ok")).alias("n"))))
-    dup = (_rows_in_shared_keys(catalog.genre_film_work, ["film_work_id", "genre_id"])
-           .unionByName(_rows_in_shared_keys(catalog.person_film_work.where(F.col("role").isNotNull()),
-                                             ["film_work_id", "person_id", "role"])))
-
-    def rule(name, df, col="n"):
-        return df.agg(F.sum(col).cast("bigint").alias("violations")).select(
-            F.lit(name).alias("rule"), "violations")
+    """The number of rows breaking each rule, one row per rule, zeros included.
 
-    return union_all([
-        rule("rating_range", film, "rating_range"),
-        rule("rating_null", film, "rating_null"),
-        rule("type_choice", film, "type_choice"),
-        rule("gender_choice", gender),
-        rule("role_choice", role),
-        rule("orphan_link", orphans),
-        rule("duplicate_pair", dup),
-    ])
+    Every table's rules are counted in one aggregate, named by rule; only the
+    duplicate pairs need a pass of their own.
+    """
+    genre_links, credits = link_existence(catalog)
+    counts = [
+        catalog.film_work.agg(F.count_if(rating_out_of_range()).alias("rating_range"),
+                              F.count_if(F.col("rating").isNull()).alias("rating_null"),
+                              F.count_if(bad_type()).alias("type_choice")),
+        catalog.person.agg(F.count_if(bad_gender()).alias("gender_choice")),
+        credits.agg(F.count_if(bad_role()).alias("role_choice"),
+                    F.count_if(~F.col("film_ok") | ~F.col("person_ok")).alias("orphan_link")),
+        genre_links.agg(F.count_if(~F.col("film_ok") | ~F.col("genre_ok")).alias("orphan_link")),
+        _rows_in_shared_keys(catalog.genre_film_work, ["film_work_id", "genre_id"]),
+        _rows_in_shared_keys(catalog.person_film_work.where(F.col("role").isNotNull()),
+                             ["film_work_id", "person_id", "role"]),
+    ]
+    rules = union_all([c.unpivot([], c.columns, "rule", "violations") for c in counts])
+    return rules.groupBy("rule").agg(F.sum("violations").cast("bigint").alias("violations"))
 
 
 CATALOG_QUALITY_SUMMARY_SQL = """

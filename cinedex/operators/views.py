@@ -86,6 +86,10 @@ WHERE c.film_work_id IN (SELECT id FROM film_work)
 
 # --- public API -----------------------------------------------------------------
 
+# Characters of an id that part the films into ranges: 4,096 of them for UUIDs.
+ID_PREFIX = 3
+
+
 def page_count(count: int, page_size: int = API_PAGE_SIZE) -> int:
     return math.ceil(count / page_size)
 
@@ -108,21 +112,26 @@ def resolve_page(page, total_pages: int) -> int:
 def api_movie_page(catalog: Catalog, page=None, page_size: int = API_PAGE_SIZE) -> DataFrame:
     """One page of the public movie list in id order, with paging metadata.
 
-    The film count decides the page; the page's films are then a top-k read
-    from the nearer end of the id order (at most ``min(offset, count -
-    offset)`` rows kept per task), and only those films' links are
-    aggregated into records.
+    Films are counted by the first characters of their id. The counts give the
+    number of pages and tell which id ranges the page lies in; only those are
+    sorted, and only the page's films' links are aggregated into records.
     """
-    count = catalog.film_work.count()
+    prefix = F.coalesce(F.substring("id", 1, ID_PREFIX), F.lit(""))
+    ranges = sorted((r[0].encode(), r[0], r[1]) for r in
+                    catalog.film_work.groupBy(prefix).count().collect())
+    count = sum(n for _, _, n in ranges)
     total = page_count(count, page_size)
     number = resolve_page(page, total)
     offset = (number - 1) * page_size
-    rows = max(min(page_size, count - offset), 0)
-    ids = catalog.film_work.select("id")
-    if offset <= count - offset - rows:
-        chosen = ids.orderBy(F.col("id").asc()).offset(offset).limit(rows)
-    else:
-        chosen = ids.orderBy(F.col("id").desc()).offset(count - offset - rows).limit(rows)
+    held, skipped, seen = [], 0, 0
+    for _, name, n in ranges:
+        if seen + n <= offset:
+            skipped += n
+        elif seen < offset + page_size:
+            held.append(name)
+        seen += n
+    chosen = (catalog.film_work.where(prefix.isin(held)).select("id").orderBy("id")
+              .offset(offset - skipped).limit(page_size))
     films = catalog.film_work.join(chosen, "id", "left_semi")
     records = api_movie_records(catalog, films)
     return records.select(
@@ -217,9 +226,6 @@ def documents_in_change_order(catalog: Catalog) -> DataFrame:
     return docs.join(positions, F.col("id") == F.col("_id")).drop("_id")
 
 
-def admin_page_count(count_col, page_size: int = ADMIN_PAGE_SIZE):
-    return F.ceil(count_col / F.lit(page_size)).cast("bigint")
-
 
 def _admin_list_sql(table: str, columns: list[str]) -> str:
     cols = ", ".join(columns)

@@ -26,16 +26,6 @@ def read_table(spark: SparkSession, base: str, name: str, schema=None) -> DataFr
     return reader.parquet(table_path(base, name))
 
 
-def check_columns(spark: SparkSession, base: str, name: str, schema, required: list[str]) -> None:
-    """Fail on a column the schema does not know or a missing required column."""
-    found = spark.read.parquet(table_path(base, name)).columns
-    known = set(schema.fieldNames())
-    unknown = [c for c in found if c not in known]
-    missing = [c for c in required if c not in found]
-    if unknown or missing:
-        raise ValueError(f"{name}: unknown columns {unknown}, missing required columns {missing}")
-
-
 @dataclass(frozen=True)
 class Catalog:
     """The five catalog tables."""
@@ -75,15 +65,3 @@ def read_edits(spark: SparkSession, base: str) -> DataFrame:
 
 def read_search_queries(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "search_queries", schemas.SEARCH_QUERIES)
-
-
-def read_legacy(spark: SparkSession, base: str, name: str, strict: bool = True) -> DataFrame:
-    """Read a legacy table with its declared text schema.
-
-    With ``strict`` the file's columns are checked first: an unknown column
-    or a missing ``rowid`` fails the job instead of being silently dropped.
-    """
-    schema = schemas.LEGACY[name]
-    if strict:
-        check_columns(spark, base, name, schema, ["rowid"])
-    return read_table(spark, base, name, schema)

@@ -1,5 +1,6 @@
 from cinedex import jobs
 from cinedex.operators import documents, edits, search
+from cinedex.streaming.jobs import FilmIndex
 from tests.helpers import assert_same, data_dir, duck, spark_rows
 
 
@@ -20,6 +21,16 @@ def test_edit_intake_keeps_first_delivery_and_survives_restart(spark, tmp_path):
     assert restarted.count() == status.count()
 
 
+def test_films_are_indexed_again_only_when_they_change(spark, tmp_path):
+    films = spark.read.parquet(f"{data_dir('odd')}/film_work.parquet")
+    films.write.parquet(f"{tmp_path}/film_work.parquet")
+    index = FilmIndex(spark, str(tmp_path))
+    first = index.current()
+    assert index.current() is first
+    films.limit(1).write.mode("append").parquet(f"{tmp_path}/film_work.parquet")
+    assert index.current()[1] == first[1] + 1
+
+
 def test_search_answers_equal_ranked_search(spark, tmp_path):
     base = data_dir("sf0.01")
     answers = jobs.stream_search_answers(spark, base, folder=str(tmp_path / "a"))

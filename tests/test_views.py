@@ -54,6 +54,8 @@ def test_api_pages_partition_the_catalog(spark):
     assert [r.id for r in sorted(first, key=lambda r: r.position)] == ids[:50]
     assert [r.id for r in sorted(second, key=lambda r: r.position)] == ids[50:100]
     assert [r.id for r in sorted(last, key=lambda r: r.position)] == ids[(total - 1) * 50:]
+    middle = jobs.api_movie_page(spark, base, page=total // 2).collect()
+    assert [r.id for r in sorted(middle, key=lambda r: r.position)] == ids[(total // 2 - 1) * 50:total // 2 * 50]
     records = {r.id: r for r in documents.api_movie_records(catalog).collect()}
     for r in first:
         assert r.genres == records[r.id].genres and r.actors == records[r.id].actors
