@@ -4,7 +4,8 @@ Parquet has no MERGE, and a job must never overwrite the files it is
 reading.  The store therefore appends each batch under its own ``batch``
 partition, with a write sequence number.  Reading takes the latest version
 of every id (largest sequence), so an upsert replaces whole documents,
-leaves other ids alone, and may be replayed.  ``compact`` rewrites the latest versions to a new folder.
+leaves other ids alone, and may be replayed.  A delete is one more version
+that marks its id as deleted.  ``compact`` rewrites the latest versions to a new folder.
 
 The sync cursor is kept beside it as an append-only log of
 ``(seq, round, cursor_modified, cursor_id)`` rows; the latest row, by write
@@ -18,12 +19,12 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType, TimestampType
 from pyspark.errors import AnalysisException
 
 from cinedex.schemas import DOCUMENT
 
-SEQ, BATCH = "_seq", "batch"
+SEQ, BATCH, DELETED = "_seq", "batch", "_deleted"
 
 
 def _now_micros() -> int:
@@ -46,7 +47,8 @@ class DocumentStore:
                  key: str = "id"):
         self.spark, self.path, self.schema, self.key = spark, path.rstrip("/"), schema, key
         self.stored_schema = StructType(list(schema.fields) + [
-            StructField(SEQ, LongType(), True), StructField(BATCH, StringType(), True)])
+            StructField(DELETED, BooleanType(), True), StructField(SEQ, LongType(), True),
+            StructField(BATCH, StringType(), True)])
 
     @property
     def data_path(self) -> str:
@@ -69,16 +71,24 @@ class DocumentStore:
         another one's documents. A replayed batch adds the same documents
         again, and reading takes one version of each.
         """
+        return self._append(docs, batch, deleted=False)
+
+    def delete(self, keys: DataFrame, batch: str = "deleted") -> str:
+        """Delete the documents of ``keys``; a later upsert can store them again."""
+        blank = [F.col(f.name) if f.name == self.key else F.lit(None).alias(f.name) for f in self.schema.fields]
+        return self._append(keys.select(*blank), batch, deleted=True)
+
+    def _append(self, rows: DataFrame, batch: str, deleted: bool) -> str:
         if not self.exists():
             raise FileNotFoundError(f"document store {self.path} does not exist")
         label = f"{batch}-{uuid.uuid4().hex}"
-        rows = docs.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields],
+        rows = rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields], F.lit(deleted).alias(DELETED),
                            F.lit(_now_micros()).alias(SEQ), F.lit(label).alias(BATCH))
         rows.write.mode("append").partitionBy(BATCH).parquet(self.data_path)
         return label
 
     def versions(self) -> DataFrame:
-        """Every stored version of every document."""
+        """Every stored version of every document, deletes included."""
         return self.spark.read.schema(self.stored_schema).parquet(self.data_path)
 
     def batch(self, batch: str) -> DataFrame:
@@ -86,7 +96,7 @@ class DocumentStore:
         return self.versions().where(F.col(BATCH) == batch).select(*self.schema.fieldNames())
 
     def read(self) -> DataFrame:
-        """The latest version of every document.
+        """The latest version of every document that is not deleted.
 
         ``max_by`` aggregates partially on the map side, so an id written by
         many batches costs one row per task before the shuffle.
@@ -94,9 +104,9 @@ class DocumentStore:
         fields = self.schema.fieldNames()
         latest = (self.versions()
                   .groupBy(self.key)
-                  .agg(F.max_by(F.struct(*[F.col(c).alias(c) for c in fields]),
+                  .agg(F.max_by(F.struct(*fields, DELETED),
                                 F.struct(SEQ, BATCH)).alias("_doc")))
-        return latest.select("_doc.*")
+        return latest.where(~F.coalesce(f"_doc.{DELETED}", F.lit(False))).select(*[f"_doc.{c}" for c in fields])
 
     def compact(self, target: str) -> "DocumentStore":
         """Write the latest versions to a new store folder as one batch."""
