@@ -375,6 +375,12 @@ def migrate_legacy_catalog(spark: SparkSession, base: str, target: str | None =
     return migration.migration_counts(plan)
 
 
+def verify_migration(spark: SparkSession, base: str) -> DataFrame:
+    """Readable legacy rows that are missing or differ in the catalog once the migration
+    has inserted its rows."""
+    return migration.verify(*_plan(spark, base))
+
+
 def documents_after_migration(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
     """Migrate, then build the document of every film, old and new."""
     out = target or new_job_dir(spark, "migration")

@@ -26,7 +26,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinedex.functions.parse import bad_text, parse_timestamp, parse_uuid
@@ -358,5 +358,33 @@ def id_conflicts(catalog: Catalog, conformed: dict[str, DataFrame]) -> DataFrame
     return union_all(frames)
 
 
+def _time_text(column: str) -> Column:
+    return F.date_format(column, "yyyy-MM-dd HH:mm:ss.SSSSSS")
+
+
+def verify(catalog: Catalog, migration: Migration) -> DataFrame:
+    """Readable legacy rows that the migrated catalog lacks or holds otherwise.
+
+    ``catalog`` is the catalog before the migration. Every legacy row without
+    problems is compared with the catalog row of its id, in the columns that the
+    legacy table has. Returns source_table, rowid, id, fields (the sorted names of
+    differing columns; none when the row is missing) and both created times.
+    """
+    frames = []
+    for target, spec in LEGACY_SPECS.items():
+        names = sorted({*spec.ids, *spec.timestamps, *spec.kept} - {"id"})
+        clean = migration.conformed[target].where(F.size("problems") == 0)
+        held = catalog.table(target).unionByName(migration.inserted[target]).select(
+            F.col("id").alias("_id"), F.struct(*names).alias("held"))
+        differing = F.array_compact(F.array(*[
+            F.when(~F.col(c).eqNullSafe(F.col(f"held.{c}")), F.lit(c)) for c in names]))
+        fields = F.when(F.col("_id").isNotNull(), differing).otherwise(F.array().cast("array<string>"))
+        compared = clean.join(held, F.col("id") == F.col("_id"), "left").withColumn("fields", fields)
+        frames.append(compared.where(F.col("_id").isNull() | (F.size("fields") > 0)).select(
+            F.lit(spec.source).alias("source_table"), "rowid", "id", "fields",
+            _time_text("created").alias("legacy_created"), _time_text("held.created").alias("catalog_created")))
+    return union_all(frames)
+
+
 def empty_catalog(spark: SparkSession) -> Catalog:
     return Catalog(**{name: spark.createDataFrame([], schemas.CATALOG[name]) for name in Catalog.TABLES})

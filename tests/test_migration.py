@@ -158,3 +158,25 @@ def test_ids_and_times_ending_in_a_newline_are_refused(spark):
     got = row.select(parse.parse_uuid(F.col("a")), parse.parse_timestamp(F.col("b")),
                      parse.parse_uuid(F.col("c"))).first()
     assert tuple(got) == (None, None, text)
+
+
+def test_verification_names_missing_and_differing_rows(spark):
+    base = data_dir("odd")
+    catalog = Catalog.read(spark, base)
+    plan = migration.plan_migration(catalog, migration.read_conformed(spark, base))
+    expected = set()
+    for target, rows in plan.conformed.items():
+        held = {r.id: r for r in catalog.table(target).unionByName(plan.inserted[target]).collect()}
+        source = migration.LEGACY_SPECS[target].source
+        legacy = set(spark.read.parquet(f"{base}/{source}.parquet").columns)
+        names = [migration.AUDIT_RENAMES.get(c, c) for c in legacy - {"rowid", "id"}]
+        for row in rows.where("size(problems) = 0").collect():
+            other = held.get(row.id)
+            fields = tuple(sorted(c for c in names if other and row[c] != other[c]))
+            if not other or fields:
+                expected.add((source, row.rowid, row.id, fields, other is None))
+    found = migration.verify(catalog, plan)
+    assert {(r.source_table, r.rowid, r.id, tuple(r.fields), r.catalog_created is None) for r in found.collect()} == expected
+    assert expected and found.where("length(legacy_created) != 26").count() == 0
+    kept = plan.outcomes.where("status = 'inserted'").select("source_table", "rowid")
+    assert found.join(kept, ["source_table", "rowid"]).count() == 0
