@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+from functools import reduce
+from itertools import combinations
 
 import pyarrow as pa
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinedex.llm.batches import map_rows, read_table
+from cinedex.session import materialize
 
 # Site rules: host (with all its subdomains), start of the path, verdict.
 SITE_RULES = (
@@ -19,11 +20,9 @@ SITE_RULES = (
     ("net", "/es/", "block"),
     ("net", "/fr/", "block"),
 )
-MIN_SUPPORT = 0.002
 MIN_CONFIDENCE = 0.9
-# Labelled urls that a mined rule must rest on, however few there are.
+# Blocked urls that a mined rule must rest on, however many urls are labelled.
 MIN_URLS = 20
-BLOCKED, ALLOWED = "=block", "=allow"
 
 
 def host_of(url: Column) -> Column:
@@ -61,35 +60,70 @@ def tokens(host: Column, path: Column) -> Column:
                                      named("/", F.slice(F.split(path, "/"), 2, 3))))
 
 
-def mine_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT,
-               min_confidence: float = MIN_CONFIDENCE) -> dict[str, list[frozenset[str]]]:
-    """Token combinations that mean block, as an inverted index by one of their tokens.
+def longer_sets(rows: dict[str, list]) -> dict[str, list]:
+    """Every set of one token more whose parts are all among a basket's ``sets``.
 
-    ``labelled`` has tokens and blocked. A url has at most seven tokens and its
-    label, so at most 2**8 / min_support combinations are frequent, whatever the
-    number of urls. A combination is dropped when a part of it already blocks.
-    Each is filed under its last token by length, usually the rarest.
+    ``least`` is the smallest number of allowed urls that any of the parts holds.
     """
-    rows = labelled.count()
-    if not rows:
-        return {}
-    baskets = labelled.select(F.array_append("tokens", F.when(
-        F.col("blocked"), BLOCKED).otherwise(ALLOWED)).alias("items"))
-    model = FPGrowth(itemsCol="items", minSupport=min(1.0, max(min_support, MIN_URLS / rows)),
-                     minConfidence=min_confidence).fit(baskets)
-    mined = model.associationRules.where(F.col("consequent") == F.array(F.lit(BLOCKED))).select(
-        "antecedent").collect()
-    kept: list[frozenset[str]] = []
-    for rule in sorted((frozenset(r["antecedent"]) for r in mined), key=lambda r: (len(r), sorted(r))):
-        if not any(part <= rule for part in kept):
-            kept.append(rule)
-    index: dict[str, list[frozenset[str]]] = defaultdict(list)
-    for rule in kept:
-        index[max(rule, key=lambda t: (len(t), t))].append(rule)
-    return dict(index)
-
-
-def judge_urls(pages: DataFrame, labels: DataFrame, min_support: float = MIN_SUPPORT,
+    out: dict[str, list] = {"basket": [], "n": [], "blocked": [], "items": [], "least": []}
+    for basket, n, blocked, sets in zip(rows["basket"], rows["n"], rows["blocked"], rows["sets"],
+                                        strict=True):
+        allowed = {tuple(s["items"]): s["allowed"] for s in sets}
+        starts: dict[tuple, list] = {}
+        for items in sorted(allowed):
+            starts.setdefault(items[:-1], []).append(items[-1])
+        for start, ends in starts.items():
+            for pair in combinations(ends, 2):
+                items = start + pair
+                parts = [allowed.get(part) for part in combinations(items, len(items) - 1)]
+                if None not in parts:
+                    for name, value in zip(out, (basket, n, blocked, items, min(parts)), strict=True):
+                        out[name].append(value)
+    return out
+
+
+def mine_rules(labelled: DataFrame, min_urls: int = MIN_URLS,
+               min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
+    """Token combinations that mean block: items, and token, the rarest of them.
+
+    ``labelled`` has tokens and blocked. At least ``min_urls`` blocked urls hold a
+    rule's tokens, and ``min_confidence`` of all urls that hold them are blocked. A
+    combination is left out when a part of it already is a rule.
+
+    Combinations grow by one token at a time. One that is no rule grows on if
+    enough blocked urls hold it and each of its tokens excludes some allowed url
+    that the others let through: a token that excludes none could be left out of
+    any rule. So tokens that always come together don't multiply.
+    """
+    baskets = materialize(labelled.groupBy(F.array_sort("tokens").alias("tokens")).agg(
+        F.count("*").alias("n"), F.count_if("blocked").alias("blocked")).withColumn(
+        "basket", F.monotonically_increasing_id()), "url-baskets")
+    held = baskets.select("basket", "n", "blocked", F.explode("tokens").alias("token")).select(
+        "basket", "n", "blocked", F.array("token").alias("items"), F.lit(None).cast("long").alias("least"))
+    steps: list[DataFrame] = []
+    while True:
+        counts = materialize(held.groupBy("items").agg(
+            F.sum("n").alias("n"), F.sum("blocked").alias("blocked"), F.first("least").alias("least")
+        ).where(F.col("blocked") >= min_urls).select(
+            "items", "n", (F.col("n") - F.col("blocked")).alias("allowed"), "least",
+            (F.col("blocked") / F.col("n") >= min_confidence).alias("is_rule")), "url-sets")
+        steps.append(counts)
+        growing = counts.where(~F.col("is_rule") & (F.col("least").isNull() | (F.col("allowed") < F.col("least"))))
+        if growing.isEmpty():
+            break
+        sets = held.join(growing.select("items", "allowed"), "items").groupBy("basket", "n", "blocked").agg(
+            F.collect_list(F.struct("items", "allowed")).alias("sets"))
+        held = materialize(map_rows(sets, longer_sets, {
+            "basket": pa.int64(), "n": pa.int64(), "blocked": pa.int64(),
+            "items": pa.list_(pa.string()), "least": pa.int64()}), "url-sets")
+    rules = reduce(DataFrame.unionByName, steps).where("is_rule").select(
+        "items", F.explode("items").alias("token"))
+    alone = steps[0].select(F.col("items")[0].alias("token"), "n")
+    return materialize(rules.join(alone, "token").groupBy("items").agg(
+        F.min_by("token", F.struct("n", "token")).alias("token")), "url-rules")
+
+
+def judge_urls(pages: DataFrame, labels: DataFrame, min_urls: int = MIN_URLS,
                min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """Allow or block every url.
 
@@ -99,25 +133,18 @@ def judge_urls(pages: DataFrame, labels: DataFrame, min_support: float = MIN_SUP
     mined from the labelled urls decide. A url that matches none is allowed, as
     is a missing url.
     """
-    parsed = pages.select("page_id", host_of(F.col("url")).alias("host"),
-                          path_of(F.col("url")).alias("path")).select(
-        "*", site_rule(F.col("host"), F.col("path")).alias("site"),
-        tokens(F.col("host"), F.col("path")).alias("tokens"))
-    index = mine_rules(parsed.join(labels, "page_id").select("tokens", "blocked"),
-                       min_support, min_confidence)
-
-    def match(rows: dict[str, list]) -> dict[str, list]:
-        verdicts = []
-        for site, found in zip(rows["site"], rows["tokens"], strict=True):
-            have = set(found)
-            blocked = any(rule <= have for t in found for rule in index.get(t, ()))
-            verdicts.append(site["verdict"] if site else "block" if blocked else "allow")
-        return {"page_id": rows["page_id"], "host": rows["host"], "path": rows["path"],
-                "rule": [s and s["rule"] for s in rows["site"]], "verdict": verdicts}
-
-    return map_rows(parsed, match, {"page_id": pa.int64(), "host": pa.string(),
-                                    "path": pa.string(), "rule": pa.string(),
-                                    "verdict": pa.string()})
+    parsed = pages.select("page_id", "url", host_of(F.col("url")).alias("host"),
+                          path_of(F.col("url")).alias("path"))
+    seen = parsed.withColumn("tokens", tokens(F.col("host"), F.col("path")))
+    rules = mine_rules(seen.join(labels, "page_id").select("tokens", "blocked"), min_urls, min_confidence)
+    blocked = materialize(
+        seen.select("url", "tokens", F.explode("tokens").alias("token")).join(rules, "token")
+        .where(F.size(F.array_except("items", "tokens")) == 0).select("url").distinct(), "blocked-urls")
+    mined = F.when(F.col("blocked"), "block").otherwise("allow")
+    return (parsed.withColumn("site", site_rule(F.col("host"), F.col("path")))
+            .join(blocked.withColumn("blocked", F.lit(True)), "url", "left")
+            .select("page_id", "host", "path", F.col("site.rule").alias("rule"),
+                    F.coalesce("site.verdict", mined).alias("verdict")))
 
 
 def judged_pages(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,8 +1,10 @@
 """Toxicity, contamination, urls, line rules and languages on small made-up rows."""
 
 import random
+from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from cinedex.llm import contamination, langid, linerules, toxicity, urls
 
@@ -51,6 +53,36 @@ def test_site_rules_come_before_mined_ones(spark):
     assert found[306][2:] == (None, "block")
 
 
+def test_rules_equal_brute_force(spark):
+    rng = random.Random(3)
+    rows = []
+    for _ in range(600):
+        found = {t for t in "abcdefg" if rng.random() < 0.5}
+        found |= {"x", "y"} if "a" in found else set()  # x and y only come together
+        rows.append((sorted(found), rng.random() < (0.97 if {"b", "c", "d"} <= found or {"e", "x"} <= found else 0.3)))
+    expected: list[set] = []
+    for size in range(1, 10):
+        for items in map(set, combinations("abcdefgxy", size)):
+            held = [blocked for found, blocked in rows if items <= set(found)]
+            if sum(held) >= 20 and sum(held) / len(held) >= 0.9 and not any(e <= items for e in expected):
+                expected.append(items)
+    labelled = spark.createDataFrame(rows, "tokens array<string>, blocked boolean")
+    got = [r["items"] for r in urls.mine_rules(labelled).collect()]
+    assert max(map(len, expected)) > 2
+    # Of tokens that always come together, each makes a rule of its own.
+    assert sorted(map(sorted, got)) == sorted(map(sorted, expected))
+
+
+def test_a_small_site_is_blocked_among_many_urls(spark):
+    pages = spark.range(20_000).select(F.col("id").alias("page_id"), F.when(
+        F.col("id") < 25, F.format_string("https://bad.org/%d", "id")).otherwise(
+        F.format_string("https://site%s.org/%d", F.translate((F.col("id") % 500).cast("string"), "0123456789",
+                                                             "abcdefghij"), "id")).alias("url"))
+    labels = pages.select("page_id", (F.col("page_id") < 25).alias("blocked"))
+    found = urls.judge_urls(pages, labels).where("verdict = 'block'").collect()
+    assert sorted(r.page_id for r in found) == list(range(25))
+
+
 def test_line_rules():
     fine = "A line of ordinary words that ends as it should.\n" + " ".join(f"w{i}" for i in range(30))
     got = linerules.clean_text(fine + "\nHome | News | Sport | Contact | About\nAll rights reserved.")
