@@ -47,8 +47,13 @@ def site_rule(host: Column, path: Column, rules: tuple = SITE_RULES) -> Column:
     return found
 
 
-def tokens(host: Column, path: Column) -> Column:
-    """What the miner sees of a url: at most four host labels and three path segments.
+def query_of(url: Column) -> Column:
+    """Query without its question mark and fragment; empty like ``host_of``."""
+    return F.coalesce(F.regexp_extract(url, r"://[^?#]*\?([^#]*)", 1), F.lit(""))
+
+
+def tokens(host: Column, path: Column, query: Column) -> Column:
+    """What the miner sees of a url: host labels, path segments and query parameters.
 
     Digits count as one token, so page numbers don't make every url unique.
     """
@@ -56,8 +61,8 @@ def tokens(host: Column, path: Column) -> Column:
         return F.transform(F.filter(parts, lambda p: p != ""), lambda p: F.concat(
             F.lit(mark), F.regexp_replace(p, "[0-9]+", "0")))
 
-    return F.array_distinct(F.concat(named(".", F.slice(F.reverse(F.split(host, r"\.")), 1, 4)),
-                                     named("/", F.slice(F.split(path, "/"), 2, 3))))
+    return F.array_distinct(F.concat(named(".", F.split(host, r"\.")), named("/", F.split(path, "/")),
+                                     named("?", F.split(query, "[&;]"))))
 
 
 def longer_sets(rows: dict[str, list]) -> dict[str, list]:
@@ -135,7 +140,7 @@ def judge_urls(pages: DataFrame, labels: DataFrame, min_urls: int = MIN_URLS,
     """
     parsed = pages.select("page_id", "url", host_of(F.col("url")).alias("host"),
                           path_of(F.col("url")).alias("path"))
-    seen = parsed.withColumn("tokens", tokens(F.col("host"), F.col("path")))
+    seen = parsed.withColumn("tokens", tokens(F.col("host"), F.col("path"), query_of(F.col("url"))))
     rules = mine_rules(seen.join(labels, "page_id").select("tokens", "blocked"), min_urls, min_confidence)
     blocked = materialize(
         seen.select("url", "tokens", F.explode("tokens").alias("token")).join(rules, "token")

@@ -83,6 +83,23 @@ def test_a_small_site_is_blocked_among_many_urls(spark):
     assert sorted(r.page_id for r in found) == list(range(25))
 
 
+@pytest.mark.parametrize("url", ["https://casino.a.b.c.site.org/x", "https://site.org/a/b/c/casino/x",
+                                 "https://site.org/a?page=1&cat=casino#top"])
+def test_a_telling_token_counts_anywhere_in_the_url(spark, url):
+    rows = [(i, url if i % 2 else url.replace("casino", "news"), i % 2 == 1) for i in range(60)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, blocked boolean")
+    found = urls.judge_urls(pages.select("page_id", "url"), pages.select("page_id", "blocked")).collect()
+    assert all((r.verdict == "block") == (r.page_id % 2 == 1) for r in found)
+
+
+def test_many_shared_parameters_do_not_multiply(spark):
+    query = "&".join(f"{chr(97 + i)}=x" for i in range(26))
+    rows = [(i, f"https://site.org/{'casino' if i % 2 else 'news'}?{query}", i % 2 == 1) for i in range(60)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, blocked boolean")
+    found = urls.judge_urls(pages.select("page_id", "url"), pages.select("page_id", "blocked")).collect()
+    assert sum(r.verdict == "block" for r in found) == 30
+
+
 def test_line_rules():
     fine = "A line of ordinary words that ends as it should.\n" + " ".join(f"w{i}" for i in range(30))
     got = linerules.clean_text(fine + "\nHome | News | Sport | Contact | About\nAll rights reserved.")
