@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from dataclasses import dataclass
 from functools import cache
 
@@ -36,8 +37,9 @@ _SCRIPT = np.array([SCRIPTS.index(name) for _, name in SCRIPT_RANGES])
 
 @cache
 def _is_letter() -> np.ndarray:
-    """Which code points are letters; the last entry stands for all beyond the table."""
-    return np.array([*(chr(c).isalpha() for c in range(0x10000)), True])
+    """Which code points are letters."""
+    size = sys.maxunicode + 1
+    return np.fromiter((chr(c).isalpha() for c in range(size)), bool, size)
 
 
 def letters(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -46,7 +48,7 @@ def letters(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     A word is a run of letters; a trigram is a letter with its neighbours in the word.
     """
     points = np.frombuffer((text or "").lower().encode("utf-32-le", "surrogatepass"), np.uint32)
-    is_letter = _is_letter()[np.minimum(points, 0x10000)]
+    is_letter = _is_letter()[points]
     padded = np.concatenate(([0], np.where(is_letter, points, 0), [0])).astype(np.uint32)
     middle = padded[1:-1]
     mixed = (padded[:-2] * np.uint32(0x9E3779B1) ^ middle * np.uint32(0x85EBCA77)

@@ -132,3 +132,10 @@ def test_languages_and_their_stretches(spark, languages):
     assert (found[1].lang_pred, found[1].score) == ("soft", 1.0)
     assert [tuple(s) for s in found[2].stretches] == [("soft", 40), ("hard", 60)]
     assert found[3].lang_pred == found[4].lang_pred == "und" and found[3].score == 0
+
+
+def test_only_letters_count_beyond_the_first_plane(languages):
+    model, soft, _ = languages
+    assert model.predict("\U0001F600 \U0001F680\U0001F680") == ("und", 0.0, [])  # emoji
+    assert model.predict(f"{soft} \U0001F600") == model.predict(soft)
+    assert len(langid.letters("\U00010330\U00020000 \U0001F600")[0]) == 2  # Gothic, Han, emoji
