@@ -61,10 +61,24 @@ class Benchmark:
         self.item = np.repeat(np.arange(len(items)), [len(s) for s in seeds])[order]
         self.place = np.concatenate([np.empty(0, np.int64), *map(np.arange, map(len, seeds))])[order]
         self.size = size
+        # Texts shorter than a tile, by length: the hash of all their words, sorted, and the items.
+        self.short: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        for length in range(1, size):
+            of = np.flatnonzero(self.lengths == length)
+            if len(of):
+                whole = np.concatenate([tu.window_hashes(words[i], length) for i in of])
+                order = np.argsort(whole, kind="stable")
+                self.short[length] = whole[order], of[order]
 
     def matches(self, text: str | None, coverage: float) -> Iterator[tuple[int, int, int]]:
         """(item, tiled words, number of tiles) of every item that ``text`` covers."""
-        seeds = tu.window_hashes(tu.word_hashes(tu.LOWER[tu.utf8(text)]), self.size)
+        words = tu.word_hashes(tu.LOWER[tu.utf8(text)])
+        for length, (whole, items) in self.short.items():
+            runs = tu.distinct(tu.window_hashes(words, length))
+            first, last = np.searchsorted(whole, runs, "left"), np.searchsorted(whole, runs, "right")
+            for at in np.flatnonzero(last > first):
+                yield from ((int(one), length, 1) for one in items[first[at]:last[at]])
+        seeds = tu.window_hashes(words, self.size)
         first = np.searchsorted(self.hashes, seeds, "left")
         hit = np.flatnonzero(self.hashes[np.minimum(first, len(self.hashes) - 1)] == seeds) \
             if len(self.hashes) else first[:0]
@@ -78,9 +92,9 @@ class Benchmark:
             if self.size * own.sum() < coverage * self.lengths[one]:
                 continue  # even apart from each other, the seeds can't cover enough
             found = tiles(doc_at[own], item_at[own], self.size)
-            words = sum(n for _, _, n in found)
-            if words >= coverage * self.lengths[one]:
-                yield int(one), words, len(found)
+            tiled = sum(n for _, _, n in found)
+            if tiled >= coverage * self.lengths[one]:
+                yield int(one), tiled, len(found)
 
 
 def benchmark_blocks(benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> Iterator[Benchmark]:
@@ -98,8 +112,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame,
 
     Returns one row per document and benchmark text it covers: doc_id, item_id,
     covered (share of the benchmark text's words), tiled_words, n_tiles. Words
-    are compared with A-Z lower-cased. Missing and empty texts match nothing, nor
-    do benchmark texts of fewer than five words; without a match there are no rows.
+    are compared with A-Z lower-cased. A benchmark text of fewer than five words must
+    be held word for word. Missing and empty texts match nothing; without a match
+    there are no rows.
     """
     fields = {"doc_id": pa.int64(), "item_id": pa.int64(), "covered": pa.float64(),
               "tiled_words": pa.int64(), "n_tiles": pa.int64()}

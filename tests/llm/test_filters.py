@@ -53,6 +53,16 @@ def test_site_rules_come_before_mined_ones(spark):
     assert found[306][2:] == (None, "block")
 
 
+def test_short_benchmark_texts_are_found_whole(spark):
+    docs = spark.createDataFrame([(1, "here are Two words and two words"), (2, "two other words"), (3, "two words"),
+                                  (4, None), (5, "")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, "two words"), (8, "other"), (9, ""), (10, "a b c d")],
+                                      "item_id long, text string")
+    found = contamination.find_contamination(docs, benchmark).collect()
+    assert sorted(tuple(r) for r in found) == [(1, 7, 1.0, 2, 1), (2, 8, 1.0, 1, 1), (3, 7, 1.0, 2, 1)]
+    assert sorted(r.doc_id for r in contamination.drop_contaminated(docs, benchmark).collect()) == [4, 5]
+
+
 def test_rules_equal_brute_force(spark):
     rng = random.Random(3)
     rows = []
