@@ -52,12 +52,12 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
 
 
 def _by_byte(values: np.ndarray) -> bytes:
-    """Sorted 64-bit values byte by byte, which compresses well on its way."""
-    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
+    """All first bytes of the values, then all second ones and so on, which compresses well."""
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
 
 
-def _from_bytes(data: bytes) -> np.ndarray:
-    return np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel()
+def _from_bytes(data: bytes, kind: type) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
 
 
 def shared_shingles(docs: DataFrame, ranges: int) -> DataFrame:
@@ -84,7 +84,7 @@ def shared_shingles(docs: DataFrame, ranges: int) -> DataFrame:
                 own = slice(cuts[part], cuts[part + 1])
                 used, local = np.unique(owners[own], return_inverse=True)
                 if len(used):
-                    row = (part, _by_byte(values[own]), local.astype(np.uint16).tobytes(),
+                    row = (part, _by_byte(values[own]), _by_byte(local.astype(np.uint32)),
                            keys[used].tobytes(), sizes[used].astype(np.int32).tobytes())
                     for name, value in zip(packed.names, row, strict=True):
                         out[name].append(value)
@@ -93,8 +93,8 @@ def shared_shingles(docs: DataFrame, ranges: int) -> DataFrame:
     def meet(table: pa.Table) -> pa.Table:
         values, keys, sizes = [], [], []
         for row in table.to_pylist():
-            at = np.frombuffer(row["owners"], np.uint16)
-            values.append(_from_bytes(row["shingles"]))
+            at = _from_bytes(row["owners"], np.uint32)
+            values.append(_from_bytes(row["shingles"], np.uint64))
             keys.append(np.frombuffer(row["keys"], np.int64)[at])
             sizes.append(np.frombuffer(row["sizes"], np.int32)[at])
         value, key, size = map(np.concatenate, (values, keys, sizes))

@@ -3,7 +3,9 @@
 import random
 from collections import Counter
 
-from cinedex.llm import near_duplicates, substrings
+from pyspark.sql import functions as F
+
+from cinedex.llm import near_duplicates, substrings, textunits
 
 
 def shingles(text):
@@ -50,6 +52,20 @@ def test_edits_of_one_text_around_the_threshold(spark, words):
     assert Counter(map(tuple, found.collect())) == expected
 
 
+def test_large_batches_keep_shingles_with_their_sets(spark):
+    near = ["a b c d e f g h", "a b c d e f g h i"]
+    docs = spark.createDataFrame([(" ".join(f"w{i}" for i in range(66_000)),)], "texts string").select(
+        F.explode(F.concat(F.split("texts", " "), F.array(*map(F.lit, near)))).alias("text"))
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "0")
+    try:
+        sets = near_duplicates.candidate_sets(near_duplicates.shared_shingles(docs, 1)).collect()
+    finally:
+        spark.conf.set(name, before)
+    assert {r.set_key for r in sets} == {near_duplicates.set_key(textunits.shingle_set(t)) for t in near}
+
+
 def test_one_document_of_each_group_stays(odd_documents):
     kept = near_duplicates.keep_one_per_group(odd_documents)
     assert kept.columns == odd_documents.columns
