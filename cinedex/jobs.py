@@ -15,11 +15,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinedex.operators import apply_edits, documents, export, maintenance, migration, quality, search, sync, views
+from cinedex.operators import (apply_edits, documents, export, genres, history, maintenance, migration, quality, related,
+                               search, sync, views)
 from cinedex.session import materialize, new_job_dir
 from cinedex.streaming import jobs as streaming_jobs
 from cinedex.sources.docstore import CursorLog, DocumentStore
-from cinedex.sources.tables import Catalog, read_edits, read_search_queries, table_path
+from cinedex.sources.tables import Catalog, read_edits, read_search_queries, read_table, table_path
 
 # Default cursor and window of the look-back sync: re-read the last week
 # before the start of 2025 (UTC).
@@ -39,6 +40,11 @@ def api_movie_records(spark: SparkSession, base: str) -> DataFrame:
     return documents.api_movie_records(Catalog.read(spark, base))
 
 
+def related_films(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+    """The ``k`` films that share the most people with each film."""
+    return related.related_films(Catalog.read(spark, base), k)
+
+
 # --- quality reports -----------------------------------------------------------------
 
 def uniqueness_report(spark: SparkSession, base: str) -> DataFrame:
@@ -471,6 +477,24 @@ def stale_documents_report(spark: SparkSession, base: str) -> DataFrame:
                                                                            catalog.person))
 
 
+def merge_duplicate_genres(spark: SparkSession, base: str, target: str | None = None,
+                           store: str | None = None) -> DataFrame:
+    """Merge genres of the same name: write the merged ``genre`` and ``genre_film_work`` under
+    ``target`` and upsert the documents of films whose links changed; return the links."""
+    out = target or new_job_dir(spark, "merge-genres")
+    catalog = Catalog.read(spark, base)
+    merged = genres.merge_genres(catalog.genre, catalog.genre_film_work)
+    merged.genre.write.parquet(table_path(out, "genre"))
+    merged.genre_film_work.write.parquet(table_path(out, "genre_film_work"))
+    after = catalog.replace(**{name: read_table(spark, out, name, catalog.table(name).schema)
+                               for name in ("genre", "genre_film_work")})
+    docs, _ = _store(spark, store, "merged-genre-documents")
+    docs.create()
+    changed = catalog.film_work.join(merged.changed_films, "id", "left_semi")
+    docs.upsert(documents.film_documents(after, changed), "merged-genres")
+    return after.genre_film_work
+
+
 # --- streaming -------------------------------------------------------------------------------
 
 def continuous_document_sync(spark: SparkSession, base: str, folder: str | None = None,
@@ -526,6 +550,11 @@ def apply_catalog_edits(spark: SparkSession, base: str, target: str | None = Non
     return outcomes.select("edit_id", "entity", "outcome")
 
 
+def film_version_history(spark: SparkSession, base: str) -> DataFrame:
+    """Every version of every film, stored or made by the edit log, with the time it was valid."""
+    return history.film_versions(Catalog.read(spark, base).film_work, read_edits(spark, base))
+
+
 def documents_after_edits(spark: SparkSession, base: str, target: str | None = None, clock=None,
                           store: str | None = None) -> DataFrame:
     """Apply the edit log, rebuild every film's document from the edited tables and

@@ -8,8 +8,11 @@ option is set explicitly.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from cinedex.schemas import BULK_ACTION, DOCUMENT, DOCUMENT_FIELDS, PERSON_REF_FIELDS
 from cinedex.session import materialize
@@ -77,3 +80,39 @@ def store_valid_documents(sources: DataFrame, store: DocumentStore) -> DataFrame
     store.upsert(checked.where(allowed).select(F.from_json("_source", DOCUMENT).alias("doc")).select("doc.*"),
                  "checked")
     return checked.where(~allowed).select("id", "unknown_keys")
+
+
+def read_bulk_actions(spark: SparkSession, folder: str) -> DataFrame:
+    """Bulk index actions from newline-delimited JSON files.
+
+    Returns _id, _source, line (the whole line where it is no action, else null) and place, which
+    orders the actions: by file name, then as they stand in the file.
+    """
+    schema = StructType([*BULK_ACTION.fields, StructField("_line", StringType())])
+    lines = spark.read.schema(schema).json(folder, columnNameOfCorruptRecord="_line")
+    return lines.select("_id", "_source", F.col("_line").alias("line"), F.struct(
+        "_metadata.file_path", "_metadata.file_block_start",
+        F.monotonically_increasing_id().alias("row")).alias("place"))
+
+
+def load_bulk_actions(spark: SparkSession, folder: str, store: DocumentStore, quarantine: str) -> DataFrame:
+    """Put the documents of bulk action files into ``store``, each under its ``_id``.
+
+    Refused are documents with keys that the schema doesn't know, documents whose values don't fit
+    it and lines that are no actions. They change nothing in the store and are written below
+    ``quarantine`` with their reason, and returned. Of several accepted actions with one id
+    the last counts, so loading the same files again leaves the store as it is.
+    """
+    strict = {"columnNameOfCorruptRecord": "_unfit"}
+    read = F.from_json("_source", f"{DOCUMENT.simpleString()[:-1]},_unfit:string>", strict)
+    keys = unknown_keys()
+    reason = (F.when(F.col("line").isNotNull() | F.col("_id").isNull() | keys.isNull(), "no_action")
+              .when(F.size(keys) > 0, "unknown_keys").when(F.col("doc._unfit").isNotNull(), "wrong_type"))
+    actions = materialize(read_bulk_actions(spark, folder).withColumn("doc", read).select(
+        "*", keys.alias("unknown_keys"), reason.alias("reason")), "bulk-actions")
+    refused = actions.where("reason is not null").select("_id", "reason", "unknown_keys", "_source", "line")
+    refused.write.parquet(f"{quarantine}/load-{uuid.uuid4().hex}")
+    last = actions.where("reason is null").groupBy("_id").agg(F.max_by("doc", "place").alias("doc"))
+    store.upsert(last.select(*[F.col("_id").alias(c) if c == "id" else F.col(f"doc.{c}") for c in DOCUMENT_FIELDS]),
+                 "bulk")
+    return refused
