@@ -1,8 +1,9 @@
 import datetime as dt
+import random
 
 import pytest
 
-from cinedex import jobs
+from cinedex import jobs, schemas
 from cinedex.sources.tables import Catalog
 from tests.helpers import data_dir
 
@@ -106,9 +107,41 @@ def replay(spark, base):
     return outcome, tables
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def crowded_log(spark, seed):
+    """A made-up catalog of few rows and a log whose link edits keep meeting each other."""
+    rng, day = random.Random(seed), dt.datetime(2020, 1, 1)
+    films, people, genres = "abcd", "pqr", "gh"
+    roles = [None, "actor", "writer", "Actor"]
+    tables = {
+        "film_work": [(f, "t", None, None, None, "movie", "", None, day, day) for f in films[:3]],
+        "genre": [(g, g, "", day, day) for g in genres],
+        "person": [(p, p, None, day, day) for p in people[:2]],
+        "genre_film_work": [("0", "a", "g", day), ("1", "b", "g", day), ("2", "lost", "h", day)],
+        "person_film_work": [("0", "a", "p", "actor", day), ("1", "a", "p", None, day), ("2", "b", "q", "writer", day)]}
+    edits = []
+    for i in range(400):
+        entity = rng.choice(["person_film_work"] * 6 + ["genre_film_work"] * 4 + ["film_work", "person", "genre"])
+        link = entity.endswith("film_work") and entity != "film_work"
+        rows = "012345" if link else {"film_work": films, "person": people, "genre": genres}[entity]
+        delete = rng.random() < (0.2 if link else 0.4)
+        names = {"film_work": ["title"], "person": ["full_name"], "genre": ["name"]}.get(entity) or [
+            f for f in ("film_work_id", "person_id" if entity[0] == "p" else "genre_id", "role") if rng.random() < 0.7]
+        edits.append({
+            "edit_id": i, "edited_at": day + dt.timedelta(seconds=i // 3), "entity": entity,
+            "action": "delete" if delete else "save", "row_id": rng.choice(rows) if delete or rng.random() < 0.9 else None,
+            "set_fields": [] if delete else names, "title": "t", "name": "n", "full_name": "n",
+            "film_work_id": rng.choice(films), "person_id": rng.choice(people), "genre_id": rng.choice(genres),
+            "role": rng.choice(roles)})
+    out = {name: spark.createDataFrame(rows, schemas.CATALOG[name]) for name, rows in tables.items()}
+    return out | {"catalog_edits": spark.createDataFrame(edits, schemas.CATALOG_EDITS)}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd", 1, 2, 3])
 def test_apply_edits_matches_sequential_replay(spark, folder, tmp_path):
-    base = data_dir(folder)
+    base = data_dir(folder) if isinstance(folder, str) else str(tmp_path / "crowded")
+    if isinstance(folder, int):
+        for name, df in crowded_log(spark, folder).items():
+            df.write.parquet(f"{base}/{name}.parquet")
     target = str(tmp_path / "edited")
     got = {r.edit_id: r.outcome for r in
            jobs.apply_catalog_edits(spark, base, target=target, clock=dt.datetime(2030, 1, 1)).collect()}
