@@ -12,11 +12,22 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+# Text whose records meet in one range, in bytes. A task compares one range at a time.
+RANGE_BYTES = 8_000_000
+
 PACKED = pa.schema({"range": pa.int32(), "records": pa.binary()})
 
 
+def hash_ranges(docs: DataFrame, range_bytes: int = RANGE_BYTES) -> int:
+    """How many hash ranges the records of ``docs`` are dealt to: at least one per shuffle
+    partition, and more the more text there is."""
+    size = docs.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    return max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // range_bytes))
+
+
 def pack(places: np.ndarray, records: np.ndarray, ranges: int) -> pa.RecordBatch:
     """One row per hash range with the records whose place (a 64-bit hash) is in it.
 

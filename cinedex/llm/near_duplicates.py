@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from cinedex.llm import textunits as tu
 from cinedex.llm.batches import map_rows, read_table
-from cinedex.llm.meeting import PACKED, compare, pack
+from cinedex.llm.meeting import PACKED, compare, hash_ranges, pack
 from cinedex.session import materialize
 
 WORDS = 5
@@ -262,7 +262,7 @@ def group_documents(docs: DataFrame) -> DataFrame:
     documents of a group. Documents without words have no shingles and link with
     nothing; their group is null. Missing doc_ids count as larger than any other.
     """
-    ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = hash_ranges(docs)
     told = materialize(shingle_sets(docs), "shingle-sets")
     sets = materialize(candidate_sets(shared_shingles(docs, ranges)), "candidate-sets")
     roots = linked_sets(sets).withColumnRenamed("node", "set_key")

@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from cinedex.llm import textunits as tu
 from cinedex.llm.batches import map_rows, read_table
-from cinedex.llm.meeting import PACKED, compare, pack
+from cinedex.llm.meeting import PACKED, compare, hash_ranges, pack
 from cinedex.session import materialize
 
 # Shortest string that counts as repeated, in bytes.
@@ -205,7 +205,7 @@ def packed_texts(docs: DataFrame) -> DataFrame:
 
 def repeated_stretches(docs: DataFrame, texts: DataFrame) -> DataFrame:
     """Per text, the stretches that repeated strings cover: text, size, stretches."""
-    ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = hash_ranges(docs)
     sent = docs.select("text").mapInArrow(_send_samples(ranges), from_arrow_schema(PACKED))
     found = materialize(compare(sent, SAMPLE, _answer_samples, FOUND), "repeats")
     borders = found.where("at >= 0").groupBy("text", "size").agg(

@@ -5,7 +5,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from cinedex.llm import near_duplicates, substrings, textunits
+from cinedex.llm import meeting, near_duplicates, substrings, textunits
 
 
 def shingles(text):
@@ -93,3 +93,9 @@ def test_repeats_equal_brute_force(odd_documents, no_documents):
     found = substrings.remove_repeats(small).select("doc_id", "n_bytes", "kept").collect()
     assert Counter((r.doc_id, r.n_bytes, bytes(r.kept)) for r in found) == Counter(without_repeats(small.collect()))
     assert substrings.remove_repeats(no_documents).count() == 0
+
+
+def test_more_text_is_dealt_to_more_ranges(spark):
+    docs = spark.range(100).select(F.repeat(F.lit("x"), 1000).alias("text"))
+    assert meeting.hash_ranges(docs, 1000) == 100 and meeting.hash_ranges(docs.union(docs), 1000) == 200
+    assert meeting.hash_ranges(docs.limit(0)) == int(spark.conf.get("spark.sql.shuffle.partitions"))
