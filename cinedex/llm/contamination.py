@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cinedex.llm import textunits as tu
 from cinedex.llm.batches import filter_by_text, map_rows, read_table
+from cinedex.session import materialize
 
 # Shortest match, in words.
 TILE = 5
@@ -22,28 +23,43 @@ COVERAGE = 0.75
 BLOCK_BYTES = 16_000_000
 
 
-def tiles(doc_at: np.ndarray, item_at: np.ndarray, size: int = TILE) -> list[tuple[int, int, int]]:
-    """Longest non-overlapping matches from seeds of ``size`` equal words.
+def _runs(seeds: np.ndarray, places: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places where ``count`` seeds follow one another, and a hash of each such run."""
+    first = np.arange(max(0, len(places) - count + 1))
+    first = first[places[first + count - 1] - places[first] == count - 1]
+    return places[first], tu.span_hashes(tu.prefix_sums(seeds), first, first + count)
 
-    A seed is a place in the document and one in the benchmark text. Neighbouring
-    seeds on one diagonal make a longer match. The longest match is marked, seeds
-    that touch marked words go, and so on until none is left. Ties go to the
-    match that comes first in the benchmark text, then in the document. Returns
-    (document place, benchmark place, words).
+
+def tiles(doc: np.ndarray, item: np.ndarray, size: int = TILE) -> list[tuple[int, int, int]]:
+    """Longest non-overlapping matches between the seeds of a document and of a benchmark text.
+
+    A seed is a hash of ``size`` words. The longest run of seeds in both is found by
+    bisection over its length, comparing hashes of all runs of a length, and marked; seeds that
+    touch marked words go, and so on until none is left in both. Ties go to the match that comes
+    first in the benchmark text, then in the document. Returns (document place, benchmark
+    place, words). Memory grows with the two texts, not with their pairs of equal seeds.
     """
-    order = np.lexsort((doc_at, doc_at - item_at))
-    doc_at, item_at = doc_at[order], item_at[order]
-    found = []
-    while len(doc_at):
-        breaks = np.flatnonzero((np.diff(doc_at) != 1) | (np.diff(item_at) != 1)) + 1
-        starts = np.concatenate(([0], breaks))
-        lengths = np.diff(np.concatenate((starts, [len(doc_at)]))) + size - 1
-        best = np.lexsort((doc_at[starts], item_at[starts], -lengths))[0]
-        i, j, n = int(doc_at[starts[best]]), int(item_at[starts[best]]), int(lengths[best])
+    item_at = np.arange(len(item))
+    doc_at = np.flatnonzero(np.isin(doc, item))
+    doc, found, most = doc[doc_at], [], len(item)
+    while len(doc_at) and len(item_at):
+        low, high, best = 0, min(most, len(doc_at), len(item_at)), None
+        while low < high:
+            count = (low + high + 1) // 2
+            (i_at, i_names), (d_at, d_names) = _runs(item, item_at, count), _runs(doc, doc_at, count)
+            same = np.flatnonzero(np.isin(i_names, d_names))
+            if len(same):
+                low, best = count, (int(d_at[np.argmax(d_names == i_names[same[0]])]), int(i_at[same[0]]))
+            else:
+                high = count - 1
+        if best is None:
+            break
+        (i, j), most, n = best, low, low + size - 1
         found.append((i, j, n))
-        free = (((doc_at + size <= i) | (doc_at >= i + n))
-                & ((item_at + size <= j) | (item_at >= j + n)))
-        doc_at, item_at = doc_at[free], item_at[free]
+        free = (doc_at + size <= i) | (doc_at >= i + n)
+        doc, doc_at = doc[free], doc_at[free]
+        free = (item_at + size <= j) | (item_at >= j + n)
+        item, item_at = item[free], item_at[free]
     return found
 
 
@@ -54,12 +70,11 @@ class Benchmark:
         self.ids = [i for i, _ in items]
         words = [tu.word_hashes(tu.LOWER[tu.utf8(text)]) for _, text in items]
         self.lengths = np.array([len(w) for w in words], dtype=np.int64)
-        seeds = [tu.window_hashes(w, size) for w in words]
-        hashes = np.concatenate([np.empty(0, np.uint64), *seeds])
+        self.seeds = [tu.window_hashes(w, size) for w in words]
+        hashes = np.concatenate([np.empty(0, np.uint64), *self.seeds])
         order = np.argsort(hashes, kind="stable")
         self.hashes = hashes[order]
-        self.item = np.repeat(np.arange(len(items)), [len(s) for s in seeds])[order]
-        self.place = np.concatenate([np.empty(0, np.int64), *map(np.arange, map(len, seeds))])[order]
+        self.item = np.repeat(np.arange(len(items)), [len(s) for s in self.seeds])[order]
         self.size = size
         # Texts shorter than a tile, by length: the hash of all their words, sorted, and the items.
         self.short: dict[int, tuple[np.ndarray, np.ndarray]] = {}
@@ -79,19 +94,15 @@ class Benchmark:
             for at in np.flatnonzero(last > first):
                 yield from ((int(one), length, 1) for one in items[first[at]:last[at]])
         seeds = tu.window_hashes(words, self.size)
-        first = np.searchsorted(self.hashes, seeds, "left")
-        hit = np.flatnonzero(self.hashes[np.minimum(first, len(self.hashes) - 1)] == seeds) \
-            if len(self.hashes) else first[:0]
-        if not len(hit):
-            return
-        count = np.searchsorted(self.hashes, seeds[hit], "right") - first[hit]
-        at = np.repeat(first[hit] - np.cumsum(count) + count, count) + np.arange(count.sum())
-        doc_at, item, item_at = np.repeat(hit, count), self.item[at], self.place[at]
-        for one in np.unique(item):
-            own = item == one
-            if self.size * own.sum() < coverage * self.lengths[one]:
-                continue  # even apart from each other, the seeds can't cover enough
-            found = tiles(doc_at[own], item_at[own], self.size)
+        # Each place of the benchmark has one seed, so it comes up once at most.
+        known = tu.distinct(seeds)
+        first = np.searchsorted(self.hashes, known, "left")
+        count = np.searchsorted(self.hashes, known, "right") - first
+        at = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
+        items, held = np.unique(self.item[at], return_counts=True)
+        # Even apart from each other, fewer seeds can't cover enough.
+        for one in items[self.size * held >= coverage * self.lengths[items]]:
+            found = tiles(seeds, self.seeds[one], self.size)
             tiled = sum(n for _, _, n in found)
             if tiled >= coverage * self.lengths[one]:
                 yield int(one), tiled, len(found)
@@ -128,14 +139,19 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame,
 
         return map_rows(docs.select("doc_id", "text"), run, fields)
 
-    return reduce(DataFrame.unionByName, map(search, benchmark_blocks(benchmark)))
+    found: list[DataFrame] = []
+    for block in benchmark_blocks(benchmark):
+        if found:  # writes what the block before found, and lets go of it
+            found[-1] = materialize(found[-1], "contamination")
+        found.append(search(block))
+    return reduce(DataFrame.unionByName, found)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame,
                       coverage: float = COVERAGE) -> DataFrame:
     """``docs`` without the documents that ``find_contamination`` would name."""
-    for block in benchmark_blocks(benchmark):
-        docs = filter_by_text(docs, lambda texts, block=block: [
+    for i, block in enumerate(benchmark_blocks(benchmark)):
+        docs = filter_by_text(materialize(docs, "decontaminated") if i else docs, lambda texts, block=block: [
             next(block.matches(t, coverage), None) is None for t in texts])
     return docs
 

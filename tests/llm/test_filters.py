@@ -1,12 +1,13 @@
 """Toxicity, contamination, urls, line rules and languages on small made-up rows."""
 
 import random
+import tracemalloc
 from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
-from cinedex.llm import contamination, langid, linerules, toxicity, urls
+from cinedex.llm import contamination, langid, linerules, textunits as tu, toxicity, urls
 
 
 def test_toxicity_of_unseen_documents(spark, words):
@@ -120,6 +121,53 @@ def test_line_rules():
     assert (twice["n_repeat_words"], twice["n_dup_lines"], twice["n_words"]) == (10, 1, 15)
 
 
+def plain_tiles(doc, item, size=5):
+    """Greedy string tiling by comparing every place with every other."""
+    doc, item, found = list(doc), list(item), []
+    while True:
+        best = (size - 1, 0, 0)
+        for j in range(len(item)):
+            for i in range(len(doc)):
+                n = 0
+                while i + n < len(doc) and j + n < len(item) and doc[i + n] == item[j + n]:
+                    n += 1
+                best = max(best, (n, -j, -i))
+        n, j, i = best[0], -best[1], -best[2]
+        if n < size:
+            return found
+        found.append((i, j, n))
+        doc[i:i + n], item[j:j + n] = [f"d{i + k}" for k in range(n)], [f"i{j + k}" for k in range(n)]
+
+
+def test_tiles_equal_plain_tiling():
+    rng = random.Random(7)
+    for _ in range(60):
+        item = rng.choices("abc" if rng.random() < 0.5 else "abcdefghijkl", k=rng.randint(5, 40))
+        doc = rng.choices("abcx", k=rng.randint(0, 30))
+        for _ in range(rng.randint(0, 3)):
+            at = rng.randrange(len(item))
+            doc += item[at:at + rng.randint(5, 20)] + rng.choices("xyz", k=rng.randint(0, 2))
+        seeds = [tu.window_hashes(tu.word_hashes(tu.utf8(" ".join(words))), 5) for words in (doc, item)]
+        assert contamination.tiles(*seeds) == plain_tiles(doc, item)
+
+
+def test_equal_words_don_t_multiply():
+    block = contamination.Benchmark([(1, "word " * 1000)])
+    tracemalloc.start()
+    assert list(block.matches("word " * 200_000, 0.75)) == [(0, 1000, 1)]
+    assert tracemalloc.get_traced_memory()[1] < 200_000_000
+    tracemalloc.stop()
+
+
+def test_the_benchmark_is_read_in_blocks(spark, words, monkeypatch):
+    monkeypatch.setattr(contamination.benchmark_blocks, "__defaults__", (200,))
+    items = [" ".join(words[i * 20:i * 20 + 20]) for i in range(12)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    docs = spark.createDataFrame([(i, f"{t} more") for i, t in enumerate(items)] + [(50, "else")], "doc_id long, text string")
+    assert sorted(r.item_id for r in contamination.find_contamination(docs, benchmark).collect()) == list(range(12))
+    assert [r.doc_id for r in contamination.drop_contaminated(docs, benchmark).collect()] == [50]
+
+
 @pytest.fixture(scope="module")
 def languages(spark):
     """Two made-up languages: one of vowel-rich words, one of consonant clusters."""
