@@ -2,6 +2,9 @@
 
 STAGES lists the steps in order. Each takes the documents that the step before
 kept and returns documents with the same columns; the last one returns the mix.
+Documents may have any further columns. Those without text or words count as harmless and
+unlike any other; repeated rows are near duplicates of each other, so one stays. Without
+documents, every step returns none.
 ``run`` applies them all and writes every step's result to the shared folder, so a
 lost executor costs no earlier step.
 """
@@ -39,11 +42,16 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Take each document as often as its source's target asks for, numbered by ``copy``."""
+    """Take each document as often as its source's target asks for.
+
+    Copies are numbered in a column ``copy``, or ``copy_2`` and so on where documents have that one.
+    """
+    taken = {c.lower() for c in docs.columns}
+    number = next(c for c in ("copy", *(f"copy_{i}" for i in range(2, len(taken) + 3))) if c not in taken)
     mixed = mixing.mix_sources(docs, mixing.word_count(F.col("text")))
     copies = mixed.where("copies > 0").select("doc", F.explode(F.sequence(
-        F.lit(1), F.col("copies").cast("int"))).alias("copy"))
-    return copies.select("doc.*", "copy")
+        F.lit(1), F.col("copies").cast("int"))).alias("number"))
+    return copies.select("doc.*", F.col("number").alias(number))
 
 
 STAGES = [
