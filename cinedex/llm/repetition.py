@@ -29,6 +29,8 @@ FIRST_SCALE = 8
 # Characters of text that are searched together.
 AT_ONCE = 2_000_000
 
+# Words between texts hash numbers from here on; a word of one byte hashes a number up to 256.
+_PARTS = np.uint64(1 << 40)
 _NONE = np.uint64(np.iinfo(np.uint64).max)
 
 
@@ -134,7 +136,7 @@ def _search(texts: list[str | None]) -> Iterator[tuple[list[bytes], np.ndarray]]
     sizes = np.array([len(words) for words in split])
     hashes = tu.word_hashes(np.frombuffer(b" ".join(w for words in split for w in words), np.uint8))
     ends = np.cumsum(sizes)
-    parts = tu.mix(np.arange(1, len(texts) + 1, dtype=np.uint64))
+    parts = tu.mix(_PARTS + np.arange(len(texts), dtype=np.uint64))
     runs = periodic_runs(np.insert(hashes, ends, parts), int(sizes.max(initial=0)))
     first = ends - sizes + np.arange(len(texts))
     cuts = np.searchsorted(runs[:, 0], np.append(first, len(hashes) + len(texts)))

@@ -77,3 +77,10 @@ def test_a_very_long_text(spark):
     found = repetition.collapse_runs(spark.createDataFrame([(1, " ".join(words))], "doc_id long, text string")).first()
     assert [tuple(r) for r in found.runs] == [(40_000, 150_000, 30_000)]
     assert found.collapsed.count(" ") == 69_999
+
+
+def test_runs_never_cross_texts(spark):
+    docs = spark.range(300).selectExpr("id AS doc_id", "trim(repeat(char(33 + id % 90) || ' ', 7)) AS text").coalesce(1)
+    same = docs.selectExpr("doc_id", "'| | | | | | |' AS text")
+    for rows in (docs, same):
+        assert {tuple(map(tuple, r.runs)) for r in repetition.collapse_runs(rows).collect()} == {((0, 7, 1),)}
