@@ -15,8 +15,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinedex.operators import (apply_edits, documents, export, genres, history, maintenance, migration, quality, related,
-                               search, sync, views)
+from cinedex.operators import (apply_edits, documents, export, genres, history, maintenance, migration, people, phrases,
+                               quality, related, search, statistics, sync, views)
 from cinedex.session import materialize, new_job_dir
 from cinedex.streaming import jobs as streaming_jobs
 from cinedex.sources.docstore import CursorLog, DocumentStore
@@ -45,6 +45,11 @@ def related_films(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
     return related.related_films(Catalog.read(spark, base), k)
 
 
+def catalog_statistics(spark: SparkSession, base: str) -> DataFrame:
+    """Film counts and mean ratings by genre, type and year, with all subtotals."""
+    return statistics.catalog_statistics(Catalog.read(spark, base))
+
+
 # --- quality reports -----------------------------------------------------------------
 
 def uniqueness_report(spark: SparkSession, base: str) -> DataFrame:
@@ -283,6 +288,19 @@ def generic_entity_sync(spark: SparkSession, base: str, store: str | None = None
     return docs.read()
 
 
+def person_search_documents(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
+    """Sync the people changed since the saved cursor (all without one) into a document
+    store of their own; return the store."""
+    folder = store or new_job_dir(spark, "person-documents")
+    docs = DocumentStore(spark, folder, people.PERSON_DOCUMENT)
+    docs.create()
+    cursors = CursorLog(spark, f"{folder}/cursor")
+    catalog = Catalog.read(spark, base)
+    sync.sync_entity(catalog.person, lambda changed: people.person_documents(catalog, changed), docs, cursors,
+                     cursors.latest())
+    return docs.read()
+
+
 def bulk_index_export(spark: SparkSession, base: str, index_name: str = export.DEFAULT_INDEX,
                       folder: str | None = None) -> DataFrame:
     """Every document as a bulk index action in newline-delimited JSON files."""
@@ -458,6 +476,16 @@ def films_by_person(spark: SparkSession, base: str) -> DataFrame:
     return search.films_by_person(read_search_queries(spark, base), Catalog.read(spark, base))
 
 
+def phrase_film_search(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Films that hold each film search's words as a phrase, from the word positions
+    that the job writes under ``target``."""
+    path = table_path(target or new_job_dir(spark, "phrases"), "word_positions")
+    positions = phrases.word_positions(Catalog.read(spark, base).film_work)
+    positions.write.parquet(path)
+    return phrases.phrase_matches(read_search_queries(spark, base).where("scope = 'film_work'"),
+                                  spark.read.schema(positions.schema).parquet(path))
+
+
 # --- maintenance -----------------------------------------------------------------------------
 
 def cascade_delete(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from cinedex.operators.documents import film_documents
 from cinedex.plans.ranking import top_k, with_position, with_running_sums
-from cinedex.sources.docstore import CursorLog, DocumentStore
+from cinedex.sources.docstore import CursorLog, DocumentStore, utc_time
 from cinedex.session import materialize
 from cinedex.sources.tables import Catalog
 
@@ -69,8 +69,8 @@ def high_water_mark(film_work: DataFrame, cursor=None, k: int = BATCH_SIZE) -> D
 
 def last_cursor(changes: DataFrame, time_col: str = "modified", key: str = "id"):
     """The largest ``(time, key)`` among ``changes`` (one row to the driver)."""
-    row = changes.agg(F.max(F.struct(time_col, key)).alias("c")).collect()[0].c
-    return None if row is None else (row[0], row[1])
+    row = changes.agg(F.max(F.struct(F.unix_micros(time_col), key)).alias("c")).collect()[0].c
+    return None if row is None else (utc_time(row[0]), row[1])
 
 
 @dataclass

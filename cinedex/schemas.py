@@ -74,6 +74,10 @@ DOCUMENT = StructType([
 DOCUMENT_FIELDS = [f.name for f in DOCUMENT.fields]
 PERSON_REF_FIELDS = [f.name for f in PERSON_REF.fields]
 
+# The second search document: one row per person with their films.
+PERSON_DOCUMENT = _struct(("id", S), ("full_name", S), ("films", ArrayType(
+    _struct(("film_id", S), ("title", S), ("roles", ArrayType(S))))))
+
 # The public API's movie record.
 API_MOVIE = StructType([
     StructField("id", S, True), StructField("title", S, True),

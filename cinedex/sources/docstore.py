@@ -14,6 +14,7 @@ and then by round, is the cursor.
 
 from __future__ import annotations
 
+import datetime as dt
 import time
 import uuid
 
@@ -24,6 +25,7 @@ from pyspark.errors import AnalysisException
 
 from cinedex.schemas import DOCUMENT
 
+EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 SEQ, BATCH, DELETED = "_seq", "batch", "_deleted"
 
 
@@ -124,6 +126,12 @@ CURSOR_SCHEMA = StructType([
 ])
 
 
+def utc_time(micros: int | None) -> dt.datetime | None:
+    """A time from its microseconds since 1970. Unlike a collected timestamp, it doesn't pass
+    through local time, where the hour after a clock change comes twice."""
+    return None if micros is None else EPOCH + dt.timedelta(microseconds=micros)
+
+
 class CursorLog:
     """An append-only log of sync cursors; the latest entry is the cursor."""
 
@@ -146,5 +154,6 @@ class CursorLog:
         """``(modified, id)`` of the latest entry, or None when nothing is saved."""
         if not path_exists(self.spark, self.path):
             return None
-        rows = self.entries().orderBy(F.col("seq").desc(), F.col("round").desc()).limit(1).collect()
-        return (rows[0].cursor_modified, rows[0].cursor_id) if rows else None
+        rows = self.entries().orderBy(F.col("seq").desc(), F.col("round").desc()).limit(1).select(
+            F.unix_micros("cursor_modified"), "cursor_id").collect()
+        return (utc_time(rows[0][0]), rows[0][1]) if rows else None
