@@ -318,7 +318,7 @@ def append_unkeyed_documents(spark: SparkSession, base: str, folder: str | None
 
 def _conform_job(spark: SparkSession, base: str, target: str) -> DataFrame:
     spec = migration.LEGACY_SPECS[target]
-    return migration.conform(migration.read_legacy_table(spark, base, spec), spec)
+    return migration.conform(migration.standard_source(read_table(spark, base, spec.source), spec), spec)
 
 
 def conform_legacy_films(spark: SparkSession, base: str) -> DataFrame:
@@ -376,7 +376,7 @@ def migration_rejects(spark: SparkSession, base: str, target: str | None = None)
     """Write every legacy row the migration rejects to the quarantine under ``target``;
     return them with their reasons."""
     plan = _plan(spark, base)[1]
-    migration.write_quarantine(spark, base, plan, target or new_job_dir(spark, "rejects"))
+    migration.write_quarantine(spark, migration.read_sources(spark, base), plan, target or new_job_dir(spark, "rejects"))
     return migration.rejects(plan)
 
 
@@ -395,10 +395,22 @@ def migrate_legacy_catalog(spark: SparkSession, base: str, target: str | None =
     under ``target``, quarantine rejects; one row of counts per table."""
     out = target or new_job_dir(spark, "migration")
     _, plan = _plan(spark, base)
-    migration.write_migration(spark, base, plan, out)
+    migration.write_migration(spark, migration.read_sources(spark, base), plan, out)
     return migration.migration_counts(plan)
 
 
+def migrate_sources(spark: SparkSession, base: str, sources: dict[str, DataFrame],
+                    target: str | None = None) -> DataFrame:
+    """Migrate legacy sources of any accepted shape, keyed by catalog table, into the catalog
+    of ``base``: append inserted rows to the tables under ``target``, quarantine rejects.
+
+    Returns every inserted row with its source row and the id it got.
+    """
+    plan = migration.plan_migration(Catalog.read(spark, base), migration.conform_sources(sources))
+    migration.write_migration(spark, sources, plan, target or new_job_dir(spark, "migration"))
+    return migration.inserted_rows(plan)
+
+
 def verify_migration(spark: SparkSession, base: str) -> DataFrame:
     """Readable legacy rows that are missing or differ in the catalog once the migration
     has inserted its rows."""
@@ -409,7 +421,7 @@ def documents_after_migration(spark: SparkSession, base: str, target: str | None
     """Migrate, then build the document of every film, old and new."""
     out = target or new_job_dir(spark, "migration")
     catalog, plan = _plan(spark, base)
-    migration.write_migration(spark, base, plan, out)
+    migration.write_migration(spark, migration.read_sources(spark, base), plan, out)
     appended = Catalog.read(spark, out)
     if out.rstrip("/") == base.rstrip("/"):  # the catalog was its own target
         return documents.film_documents(appended)

@@ -103,28 +103,30 @@ LINK_PARENTS = {"genre_film_work": (("film_work_id", "film_work"), ("genre_id",
                 "person_film_work": (("film_work_id", "film_work"), ("person_id", "person"))}
 
 
-def read_legacy_table(spark: SparkSession, base: str, spec: LegacySpec) -> DataFrame:
-    """Read a legacy table with its declared schema, renamed and defaulted.
+def standard_source(raw: DataFrame, spec: LegacySpec) -> DataFrame:
+    """A legacy source of any accepted shape, with the catalog's column names.
 
-    Fails on a column the schema does not know or a missing required column;
-    columns the file lacks take the spec's defaults (NULL values stay NULL).
+    Audit columns may have their old or their new names. A column that the source has
+    keeps its values, NULL included; one that it lacks takes its default, which for
+    ``id`` is a new random UUID per row. Fails on a column that is unknown, present
+    under both names, or required and missing.
     """
-    schema = schemas.LEGACY[spec.source]
-    present = spark.read.parquet(table_path(base, spec.source)).columns
-    unknown = [c for c in present if c not in schema.fieldNames()]
-    missing = [c for c in spec.source_required if c not in present]
+    legacy, catalog = schemas.LEGACY[spec.source], schemas.CATALOG[spec.target]
+    types = {AUDIT_RENAMES.get(f.name, f.name): f.dataType for f in legacy.fields}
+    types |= {name: catalog[name].dataType for name in spec.defaults}
+    present = [AUDIT_RENAMES.get(c, c) for c in raw.columns]
+    unknown = [c for c in present if c not in types or present.count(c) > 1]
+    missing = [c for c in spec.source_required if AUDIT_RENAMES.get(c, c) not in present]
     if unknown or missing:
-        raise ValueError(f"{spec.source}: unknown columns {unknown}, missing required {missing}")
-    raw = read_table(spark, base, spec.source, schema)
-    cols = [F.col(c) if c in present else F.lit(None).cast(schema[c].dataType).alias(c)
-            for c in schema.fieldNames()]
-    raw = raw.select(*cols).withColumnsRenamed(AUDIT_RENAMES)
-    for name, value in spec.defaults.items():
-        if name in raw.columns and name not in present:
-            raw = raw.withColumn(name, F.lit(value))
-        elif name not in raw.columns:
-            raw = raw.withColumn(name, F.lit(value))
-    return raw
+        raise ValueError(f"{spec.source}: unknown or doubled columns {unknown}, missing required {missing}")
+    defaults = {"id": F.expr("uuid()"), **{c: F.lit(value) for c, value in spec.defaults.items()}}
+    return raw.withColumnsRenamed(AUDIT_RENAMES).select(*[
+        (F.col(c) if c in present else defaults[c]).cast(dtype).alias(c) for c, dtype in types.items()])
+
+
+def read_sources(spark: SparkSession, base: str) -> dict[str, DataFrame]:
+    """The five legacy tables as stored, keyed by their catalog table."""
+    return {target: read_table(spark, base, spec.source) for target, spec in LEGACY_SPECS.items()}
 
 
 def conform(raw: DataFrame, spec: LegacySpec) -> DataFrame:
@@ -152,9 +154,14 @@ def conform(raw: DataFrame, spec: LegacySpec) -> DataFrame:
     return raw.select(*out, problems.alias("problems"))
 
 
+def conform_sources(sources: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Legacy sources of any accepted shape conformed, keyed by their catalog table."""
+    return {t: conform(standard_source(raw, LEGACY_SPECS[t]), LEGACY_SPECS[t]) for t, raw in sources.items()}
+
+
 def read_conformed(spark: SparkSession, base: str) -> dict[str, DataFrame]:
     """The five legacy tables conformed, keyed by their catalog table."""
-    return {t: conform(read_legacy_table(spark, base, s), s) for t, s in LEGACY_SPECS.items()}
+    return conform_sources(read_sources(spark, base))
 
 
 # --- first fit ------------------------------------------------------------------------
@@ -225,9 +232,10 @@ def plan_migration(catalog: Catalog, conformed: dict[str, DataFrame],
     for link in LINKS:
         if link in needed:
             needed |= {parent for _, parent in LINK_PARENTS[link]}
-    outcomes, inserted = [], {}
+    outcomes, inserted, conformed = [], {}, dict(conformed)
     for target in [t for t in PARENTS + LINKS if t in needed]:
-        rows = materialize(conformed[target], "conformed")
+        # Written once, so that ids drawn for rows without one stay the same.
+        rows = conformed[target] = materialize(conformed[target], "conformed")
         spec = LEGACY_SPECS[target]
         clean = rows.where(F.size("problems") == 0)
         existing = catalog.table(target).select(F.col("id").alias("_cid")).distinct()
@@ -302,20 +310,34 @@ def rejects(migration: Migration) -> DataFrame:
     return migration.outcomes.where(F.col("status") == "rejected").select("source_table", "rowid", "reasons")
 
 
-def write_migration(spark: SparkSession, base: str, migration: Migration, target: str) -> None:
+def inserted_rows(migration: Migration) -> DataFrame:
+    """Every inserted row by its source row: target_table, rowid, id, description, file_path, created.
+
+    Tables without a description or file path have NULL there.
+    """
+    inserted = migration.outcomes.where(F.col("status") == "inserted")
+    return union_all([
+        rows.join(inserted.where(F.col("target_table") == target).select("rowid"), "rowid", "left_semi").select(
+            F.lit(target).alias("target_table"), "rowid", "id",
+            *[(F.col(c) if c in rows.columns else F.lit(None).cast("string")).alias(c)
+              for c in ("description", "file_path")], "created")
+        for target, rows in migration.conformed.items()])
+
+
+def write_migration(spark: SparkSession, sources: dict[str, DataFrame], migration: Migration, target: str) -> None:
     """Append inserted rows to the catalog tables under ``target`` and rejected
     ones to its quarantine."""
     for name in Catalog.TABLES:
         migration.inserted[name].write.mode("append").parquet(table_path(target, name))
-    write_quarantine(spark, base, migration, target)
+    write_quarantine(spark, sources, migration, target)
 
 
-def write_quarantine(spark: SparkSession, base: str, migration: Migration, target: str) -> None:
+def write_quarantine(spark: SparkSession, sources: dict[str, DataFrame], migration: Migration, target: str) -> None:
     """Add the rejected rows, with reasons and their original source values, to the
     quarantine under ``target``; rows that it already holds are not added again."""
     quarantine = []
-    for name, spec in LEGACY_SPECS.items():
-        raw = read_table(spark, base, spec.source, schemas.LEGACY[spec.source])
+    for name, raw in sources.items():
+        spec = LEGACY_SPECS[name]
         source = F.to_json(F.struct(*[F.col(c) for c in raw.columns]), {"ignoreNullFields": "false"})
         quarantine.append(
             rejects(migration).where(F.col("source_table") == spec.source)

@@ -180,3 +180,46 @@ def test_verification_names_missing_and_differing_rows(spark):
     assert expected and found.where("length(legacy_created) != 26").count() == 0
     kept = plan.outcomes.where("status = 'inserted'").select("source_table", "rowid")
     assert found.join(kept, ["source_table", "rowid"]).count() == 0
+
+
+def test_sources_of_other_shapes_migrate_like_the_usual_ones(spark, tmp_path):
+    base, target = data_dir("odd"), str(tmp_path / "catalog")
+    sources = migration.read_sources(spark, base)
+    usual = {(r.target_table, r.rowid): r for r in jobs.migrate_sources(spark, base, sources).collect()}
+    sources["film_work"] = sources["film_work"].withColumnsRenamed(migration.AUDIT_RENAMES).withColumn(
+        "file_path", F.when(F.col("rowid") % 2 == 0, "films/a"))
+    sources["genre"] = sources["genre"].drop("description")
+    for link in migration.LINKS:
+        sources[link] = sources[link].drop("id")
+    got = {(r.target_table, r.rowid): r for r in jobs.migrate_sources(spark, base, sources, target=target).collect()}
+    for name in migration.PARENTS:
+        assert {k for k in got if k[0] == name} == {k for k in usual if k[0] == name}
+    for (name, rowid), row in got.items():
+        if name == "film_work":
+            assert row.file_path == (None if rowid % 2 else "films/a")
+        else:
+            assert row.file_path is None and row.description == ("" if name == "genre" else None)
+    # Without ids no link is skipped: the first clean one of each key stays.
+    catalog, conformed = Catalog.read(spark, base), migration.conform_sources(sources)
+    parents = {n: {r.id for r in catalog.table(n).collect()} | {r.id for k, r in got.items() if k[0] == n}
+               for n in migration.PARENTS}
+    for link in migration.LINKS:
+        key = migration.LINK_KEYS[link]
+        taken, expected = {tuple(r[c] for c in key) for r in catalog.table(link).collect()}, set()
+        for row in sorted(conformed[link].where("size(problems) = 0").collect(), key=lambda r: r.rowid):
+            values = tuple(row[c] for c in key)
+            if all(row[c] in parents[p] for c, p in migration.LINK_PARENTS[link]) and (None in values or values not in taken):
+                taken.add(values)
+                expected.add(row.rowid)
+        ids = {rowid: r.id for (name, rowid), r in got.items() if name == link}
+        assert set(ids) == expected and len(set(ids.values())) == len(ids)
+        assert {r.id for r in Catalog.read(spark, target).table(link).collect()} == set(ids.values())
+    assert spark.read.parquet(f"{target}/_quarantine").where("source_table = 'legacy_film_work'").count() > 0
+
+
+def test_unknown_doubled_and_missing_columns_are_refused(spark):
+    spec, films = migration.LEGACY_SPECS["film_work"], migration.read_sources(spark, data_dir("odd"))["film_work"]
+    for wrong in (films.withColumn("studio", F.lit("")), films.withColumn("created", F.col("created_at")),
+                  films.drop("updated_at")):
+        with pytest.raises(ValueError):
+            migration.standard_source(wrong, spec)
