@@ -1,7 +1,9 @@
 """Toxicity, contamination, urls, line rules and languages on small made-up rows."""
 
 import random
+import re
 import tracemalloc
+from collections import Counter
 from itertools import combinations
 
 import pytest
@@ -113,7 +115,8 @@ def test_many_shared_parameters_do_not_multiply(spark):
 
 def test_line_rules():
     fine = "A line of ordinary words that ends as it should.\n" + " ".join(f"w{i}" for i in range(30))
-    got = linerules.clean_text(fine + "\nHome | News | Sport | Contact | About\nAll rights reserved.")
+    shared = frozenset([linerules.line_key("all rights  RESERVED.".split())])
+    got = linerules.clean_text(fine + "\nHome | News | Sport | Contact | About\nAll rights reserved.", shared)
     assert got["kept"] and got["cleaned"] == fine and got["n_failed_lines"] == 2
     assert not linerules.clean_text("BUY!! NOW!! CHEAP!! " + " ".join(f"W{i}!!" for i in range(20)))["kept"]
     assert linerules.clean_text(None)["base_failed"] and linerules.clean_text("")["n_words"] == 0
@@ -121,6 +124,43 @@ def test_line_rules():
     assert (twice["n_repeat_words"], twice["n_dup_lines"], twice["n_words"]) == (10, 1, 15)
 
 
+def plain_counts(text):
+    """Word, character, symbol and repetition counts of a text, by regular expressions."""
+    text = text or ""
+    words = re.findall(r"[^\x20\x09-\x0D]+", text)
+    windows = [tuple(words[i:i + 5]) for i in range(len(words) - 4)]
+    often = Counter(windows)
+    inside = {i + j for i, w in enumerate(windows) if often[w] > 1 for j in range(5)}
+    lines = [line for line in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+    return (len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)),
+            len(inside), len(words) < 10 or 100 * len(inside) > 20 * len(words))
+
+
+def test_counts_equal_plain_ones(odd_documents, no_documents):
+    got = linerules.clean_documents(odd_documents).collect()
+    expected = [(r.doc_id, *plain_counts(r.text)) for r in odd_documents.collect()]
+    assert sorted((r.doc_id, r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words, r.base_failed)
+                  for r in got) == sorted(expected)
+    assert not any(r.kept and r.base_failed for r in got)
+    assert linerules.clean_documents(no_documents).count() == 0
+
+
+def test_footers_are_learned_and_copies_keep_their_lines(spark, words):
+    """A made-up footer in no known language goes; lines of copies and near copies stay."""
+    rng = random.Random(3)
+    def body(n=8):
+        return [" ".join(rng.choices(words, k=12)) + "." for _ in range(n)]
+    footer, copied = ["© {} Öwik sarra, tolme", "nebbi ülk 7"], body(30)
+    texts = ["\n".join(body() + footer).format(2000 + i) for i in range(60)]
+    texts += ["\n".join(copied)] * 40
+    texts += ["\n".join([*copied[:i], copied[i] + f" new{n}", *copied[i + 1:]]) for n, i in enumerate([*range(30)] * 2)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    got = {r.doc_id: r for r in linerules.clean_documents(docs).collect()}
+    for i, text in enumerate(texts):
+        assert got[i].kept
+        assert got[i].cleaned == ("\n".join(text.split("\n")[:-2]) if i < 60 else text)
+
+
 def plain_tiles(doc, item, size=5):
     """Greedy string tiling by comparing every place with every other."""
     doc, item, found = list(doc), list(item), []
