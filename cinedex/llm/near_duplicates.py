@@ -178,15 +178,16 @@ def components(links: DataFrame) -> DataFrame:
                          ).where("u != v").distinct()
     state = None
     while True:
-        both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        # An edge leads from its larger end u to its smaller end v. Each table is named once or
+        # twice a step: a plan that repeats them more often weighs on the driver.
+        both = edges.select(F.inline(F.array(F.struct("u", "v"), F.struct(F.col("v").alias("u"), F.col("u").alias("v")))))
         low = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
-        large = both.where("v > u").join(low, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        kept = edges.join(low, "u").select("u", F.col("m").alias("v"))
-        star = large.unionByName(kept).where("u != v").distinct()
+        star = both.join(low, "u").select(F.greatest("u", "v").alias("u"), F.col("m").alias("v")).where(
+            "u != v").distinct()
         low = star.groupBy("u").agg(F.min("v").alias("m"))
-        joined = star.join(low, "u")
-        edges = materialize(joined.select(F.col("v").alias("u"), F.col("m").alias("v")).unionByName(
-            joined.select("u", F.col("m").alias("v"))).where("u != v").distinct(), "links")
+        edges = materialize(star.join(low, "u").select(F.inline(F.array(
+            F.struct(F.col("v").alias("u"), F.col("m").alias("v")), F.struct("u", F.col("m").alias("v"))))).where(
+            "u != v").distinct(), "links")
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if now == state:
             return edges.select(F.col("u").alias("node"), F.col("v").alias("root"))
