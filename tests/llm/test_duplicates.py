@@ -99,3 +99,11 @@ def test_more_text_is_dealt_to_more_ranges(spark):
     docs = spark.range(100).select(F.repeat(F.lit("x"), 1000).alias("text"))
     assert meeting.hash_ranges(docs, 1000) == 100 and meeting.hash_ranges(docs.union(docs), 1000) == 200
     assert meeting.hash_ranges(docs.limit(0)) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_components_of_chains_and_stars(spark):
+    chain = [(i, i + 1) for i in range(100, 140)]
+    star = [(7, i) for i in range(200, 220)]
+    links = spark.createDataFrame([*chain, *star, (5, 200), (300, 300), (141, 150), (150, 141)], "a long, b long")
+    roots = {r.node: r.root for r in near_duplicates.components(links).collect()}
+    assert roots == {**{i: 100 for i in range(101, 141)}, **{i: 5 for i in (7, *range(200, 220))}, 150: 141}
