@@ -29,6 +29,19 @@ def test_phrases_overlap_and_keep_to_one_field(spark):
     assert spark_rows(found) == [(1, "a", 2, 0), (2, "b", 0, 2), (6, "a", 2, 0)]
 
 
+def test_the_index_tells_the_next_word_so_that_common_words_meet_only_as_pairs(spark):
+    films = spark.createDataFrame([("a", "One, two one two", "two"), ("b", None, "one two three one two four")],
+                                  "id string, title string, description string")
+    index = phrases.word_positions(films)
+    assert spark_rows(index.where("film_id = 'a'").select("field", "position", "term", "next")) == [
+        ("description", 0, "two", None), ("title", 0, "one", "two"), ("title", 1, "two", "one"),
+        ("title", 2, "one", "two"), ("title", 3, "two", None)]
+    queries = spark.createDataFrame([(1, "one two"), (2, "one two four"), (3, "two three one two four"), (4, "two two"),
+                                     (5, "one two one two"), (6, "two one four")], "query_id long, query_text string")
+    assert spark_rows(phrases.phrase_matches(queries, index)) == [
+        (1, "a", 2, 0), (1, "b", 0, 2), (2, "b", 0, 1), (3, "b", 0, 1), (5, "a", 1, 0)]
+
+
 def test_a_second_sync_of_people_changes_nothing(spark, tmp_path):
     first = spark_rows(jobs.person_search_documents(spark, data_dir("odd"), str(tmp_path)))
     assert spark_rows(jobs.person_search_documents(spark, data_dir("odd"), str(tmp_path))) == first
