@@ -4,6 +4,7 @@ import random
 import pytest
 
 from cinedex import jobs, schemas
+from cinedex.operators import apply_edits
 from cinedex.sources.tables import Catalog
 from tests.helpers import data_dir
 
@@ -153,3 +154,22 @@ def test_apply_edits_matches_sequential_replay(spark, folder, tmp_path):
         mine = sorted(repr(tuple(r[f] for f in fields)) for r in edited.table(name).collect())
         theirs = sorted(repr(tuple(r[f] for f in fields)) for r in tables[name].values())
         assert mine == theirs, name
+
+
+def test_links_do_not_carry_their_parents_edits(spark):
+    # Made-up log: one genre is edited 200 times, deleted once, and 50 links point to it.
+    genre = "g"
+    rows = spark.range(50).selectExpr("concat('l', id) key_id", "cast(1000 * id + 50 as decimal(38,0)) seq")
+    values = rows.selectExpr("key_id", "'genre' p_entity", f"'{genre}' pid")
+    events = spark.range(1, 201).selectExpr("'genre' p_entity", f"'{genre}' pid", "cast(100 * id + 1 as decimal(38,0)) e_seq",
+                                            "id != 150 exists_after")
+    none = spark.createDataFrame([], "id string")
+    catalog = Catalog(none, none, none, none, none)
+    told = apply_edits._parents_at_edits(rows, values, events, catalog).collect()
+    assert len(told) == 50
+    for r in told:
+        # The genre is missing until its first save at 101 and between 15001 and 15101.
+        exists = r.seq > 101 and r.seq != 15_050
+        deleted = 15_001 if r.seq < 15_001 else None
+        assert list(r.parents) == ["genre:g"] and len(r.parents["genre:g"]) == 2
+        assert (bool(r.parents["genre:g"].exists), r.parents["genre:g"].deleted) == (exists, deleted)
