@@ -49,18 +49,19 @@ def credited_people(person_film_work: DataFrame, person: DataFrame) -> DataFrame
 def credit_lists(person_film_work: DataFrame, person: DataFrame) -> DataFrame:
     """Per film: person objects, name sets and presence flags for each role."""
     credits = credited_people(person_film_work, person)
-    aggs = []
-    for role in ROLES:
-        in_role = F.col("role") == role
-        counted = in_role & F.col("counted")
-        aggs += [
-            F.array_sort(F.collect_set(F.when(counted, F.struct("person_id", "person_name"))))
-            .alias(f"{role}_objects"),
-            F.array_sort(F.collect_set(F.when(counted, F.col("person_name"))))
-            .alias(f"{role}_names"),
-            F.max(in_role).alias(f"has_{role}"),
-        ]
-    return credits.groupBy(F.col("film_work_id").alias("c_film")).agg(*aggs)
+    # Each credited person is collected once, whatever lists they end up in.
+    films = credits.groupBy(F.col("film_work_id").alias("c_film")).agg(
+        F.collect_set(F.struct("role", "counted", "person_id", "person_name")).alias("people"))
+    return films.select("c_film", *[column for role in ROLES for column in _role_lists(role)])
+
+
+def _role_lists(role: str) -> list:
+    """Person objects, names and a presence flag of one role, from a film's ``people``."""
+    counted = F.filter("people", lambda p: (p["role"] == role) & p["counted"])
+    objects = F.transform(counted, lambda p: F.struct(p["person_id"].alias("person_id"), p["person_name"].alias("person_name")))
+    names = F.array_compact(F.transform(counted, lambda p: p["person_name"]))
+    return [F.array_sort(objects).alias(f"{role}_objects"), F.array_sort(F.array_distinct(names)).alias(f"{role}_names"),
+            F.exists("people", lambda p: p["role"] == role).alias(f"has_{role}")]
 
 
 def genre_lists(genre_film_work: DataFrame, genre: DataFrame) -> DataFrame:

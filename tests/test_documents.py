@@ -17,3 +17,15 @@ def test_api_movie_records_match_reference(spark, folder):
     base = data_dir(folder)
     df = documents.api_movie_records(Catalog.read(spark, base))
     assert_same(df, duck(base), documents.API_MOVIE_RECORDS_SQL)
+
+
+def test_credited_people_are_moved_once(spark):
+    # Made-up credits: one person in two roles, one missing person, one role that documents leave out.
+    credits = spark.createDataFrame([("f", "p", "actor"), ("f", "p", "writer"), ("f", "p", "actor"), ("f", "gone", "director"),
+                                     ("f", "q", "actor"), ("f", "q", "editor")], "film_work_id string, person_id string, role string")
+    people = spark.createDataFrame([("p", "Ann"), ("q", "Ann")], "id string, full_name string")
+    lists = documents.credit_lists(credits, people)
+    assert lists._jdf.queryExecution().executedPlan().toString().count("partial_collect_set(") == 1
+    row = lists.first()
+    assert [tuple(p) for p in row.actor_objects] == [("p", "Ann"), ("q", "Ann")] and row.actor_names == ["Ann"]
+    assert row.writer_names == ["Ann"] and row.director_names == [] and row.has_director
