@@ -20,7 +20,9 @@ def catalog_statistics(catalog: Catalog) -> DataFrame:
     genres = catalog.genre.select(F.col("id").alias("_genre"), F.col("name").alias("genre"))
     names = split_hot_join(catalog.genre_film_work.select(F.col("film_work_id").alias("id"), "genre_id"), genres,
                            "genre_id", "_genre").select("id", "genre").distinct()
-    counts = [F.count("*").alias("films"), F.count("rating").alias("rated_films"), F.avg("rating").alias("mean_rating")]
+    # Added up as decimals, so that the mean doesn't depend on the order of the rows.
+    mean = F.try_divide(F.sum(F.col("rating").cast("decimal(18,15)")).cast("double"), F.count("rating"))
+    counts = [F.count("*").alias("films"), F.count("rating").alias("rated_films"), mean.alias("mean_rating")]
     chosen = [F.when(F.grouping(c) == 0, c).alias(f"_{c}") for c in ("type", "year")]
 
     def told(rows: DataFrame, first: list) -> DataFrame:
@@ -42,11 +44,11 @@ WITH f AS (
 n AS (SELECT DISTINCT film_work_id AS id, name AS genre FROM genre_film_work l JOIN genre g ON g.id = l.genre_id),
 r AS (
     SELECT concat_ws('+', CASE WHEN grouping(type) = 0 THEN 'type' END, CASE WHEN grouping(year) = 0 THEN 'year' END) AS level,
-        NULL AS genre, type, year, count(*) AS films, count(rating) AS rated_films, avg(rating) AS mean_rating
+        NULL AS genre, type, year, count(*) AS films, count(rating) AS rated_films, CAST(sum(CAST(rating AS DECIMAL(18, 15))) AS DOUBLE) / count(rating) AS mean_rating
     FROM f GROUP BY CUBE (type, year)
     UNION ALL
     SELECT concat_ws('+', 'genre', CASE WHEN grouping(type) = 0 THEN 'type' END, CASE WHEN grouping(year) = 0 THEN 'year' END),
-        genre, type, year, count(*), count(rating), avg(rating)
+        genre, type, year, count(*), count(rating), CAST(sum(CAST(rating AS DECIMAL(18, 15))) AS DOUBLE) / count(rating)
     FROM f LEFT JOIN n USING (id) GROUP BY genre, CUBE (type, year))
 SELECT CASE WHEN level = '' THEN 'all' ELSE level END AS level, genre, type, year, films, rated_films, mean_rating FROM r
 """
