@@ -5,7 +5,8 @@ a tenth of all credits. Films are therefore paired only through people with few
 What busy people add is found without pairing: of the films that share exactly a given
 set of busy people with a film, only the first few by id can be among its best, so each
 set of busy people that some film has keeps a short list of films, and every film looks up
-the lists of its own sets.
+the lists of its own sets. Meanwhile films and people go by numbers, in the order of their
+ids, since a pair of ids takes many times the space of a pair of numbers.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinedex.plans.joins import broadcast_if_small
+from cinedex.plans.ranking import with_position
 from cinedex.session import materialize
 from cinedex.sources.tables import Catalog
 
@@ -24,12 +26,12 @@ MOST_BUSY = 8
 # Rows that are sent to every task, at most.
 BROADCAST_ROWS = 500_000
 
-_SETS = "array<array<string>>"
+_SETS = "array<array<bigint>>"
 
 
 def _subsets(people: Column) -> Column:
     """Every subset of an array but the empty one, members in order."""
-    none = F.array(F.array().cast("array<string>")).cast(_SETS)
+    none = F.array(F.array().cast("array<bigint>")).cast(_SETS)
     every = F.aggregate(people, none, lambda sets, person: F.concat(
         sets, F.transform(sets, lambda s: F.array_append(s, person))).cast(_SETS))
     return F.filter(every, lambda s: F.size(s) > 0)
@@ -42,6 +44,12 @@ def film_people(catalog: Catalog) -> DataFrame:
             .join(catalog.person.select(F.col("id").alias("person")), "person", "left_semi"))
 
 
+def _numbers(people: DataFrame, column: str) -> DataFrame:
+    """The ids in a column with their places in order: id, number."""
+    ids = people.select(F.col(column).alias("id")).distinct()
+    return materialize(with_position(ids, [F.col("id")], "number"), f"{column}-numbers")
+
+
 def busy_people(people: DataFrame, busy_from: int = BUSY_FROM) -> DataFrame:
     """Films with their busy people: film, person.
 
@@ -60,7 +68,12 @@ def related_films(catalog: Catalog, k: int = 10, busy_from: int = BUSY_FROM) ->
 
     Ties go to the smaller id. The result doesn't depend on ``busy_from``.
     """
-    people = materialize(film_people(catalog), "film-people")
+    named = materialize(film_people(catalog), "film-people")
+    films = _numbers(named, "film")
+    people = materialize(
+        named.join(films.select(F.col("id").alias("film"), F.col("number").alias("_film")), "film")
+        .join(_numbers(named, "person").select(F.col("id").alias("person"), F.col("number").alias("_person")), "person")
+        .select(F.col("_film").alias("film"), F.col("_person").alias("person")), "numbered-people")
     busy = busy_people(people, busy_from)
     sets = materialize(busy.groupBy("film").agg(F.sort_array(F.collect_list("person")).alias("busy")), "busy-sets")
     names = busy.select("person").distinct()
@@ -88,9 +101,10 @@ def related_films(catalog: Catalog, k: int = 10, busy_from: int = BUSY_FROM) ->
     best = Window.partitionBy("film").orderBy(F.desc("shared"), "related")
     twice = paired.unionByName(listed).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= 2 * k)
     once = twice.groupBy("film", "related").agg(F.max("shared").alias("shared"))
-    return once.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
-        F.col("film").alias("film_id"), "rank", F.col("related").alias("related_id"),
-        F.col("shared").alias("shared_people"))
+    ranked = once.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    return (ranked.join(films.select(F.col("number").alias("related"), F.col("id").alias("related_id")), "related")
+            .join(films.select(F.col("number").alias("film"), F.col("id").alias("film_id")), "film")
+            .select("film_id", "rank", "related_id", F.col("shared").alias("shared_people")))
 
 
 # Reference SQL (DuckDB): all pairs of films with a common person.

@@ -1,3 +1,5 @@
+import re
+
 import pytest
 
 from cinedex import jobs
@@ -39,3 +41,10 @@ def test_no_task_pairs_the_films_of_a_busy_person(spark):
     assert rows == [("f0001", 1, "f0000", 2), ("f0001", 2, "f0002", 2), ("f0001", 3, "f0003", 1),
                     ("f2999", 1, "f0000", 1), ("f2999", 2, "f0001", 1), ("f2999", 3, "f0002", 1)]
     assert found.count() == 9000
+
+
+def test_pairs_of_films_are_moved_as_numbers(spark):
+    found = related.related_films(Catalog.read(spark, data_dir("sf0.001")))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    pairs = [line for line in plan.splitlines() if re.search(r"Exchange hashpartitioning\(a#\d+L?, b#", line)]
+    assert pairs and all(re.search(r"\(a#\d+L, b#\d+L,", line) for line in pairs)
