@@ -23,23 +23,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cinedex.functions.ids import pack_id, unpack_id
 from cinedex.plans.joins import split_hot_join
 from cinedex.sources.tables import Catalog
 
 # The credit roles that reach a document, compared exactly.
 ROLES = ("actor", "director", "writer")
+# The ids of a subset of films are sent to every task up to this many.
+MAX_SENT_FILMS = 200_000
 
 
 def credited_people(person_film_work: DataFrame, person: DataFrame) -> DataFrame:
     """Credits in a listed role, labelled with the credited person's name.
 
-    ``counted`` is true when the person exists.  The join on ``person_id`` is
+    Ids are packed.  ``counted`` is true when the person exists.  The join on ``person_id`` is
     split on hot people, since one prolific person may hold a large share of
     all credits.
     """
     credits = (person_film_work.where(F.col("role").isin(*ROLES))
-               .select("film_work_id", "person_id", "role"))
-    people = person.select(F.col("id").alias("p_id"), F.col("full_name").alias("p_name"))
+               .select(pack_id(F.col("film_work_id")).alias("film_work_id"), pack_id(F.col("person_id")).alias("person_id"), "role"))
+    people = person.select(pack_id(F.col("id")).alias("p_id"), F.col("full_name").alias("p_name"))
     joined = split_hot_join(credits, people, "person_id", "p_id", "left")
     return joined.select("film_work_id", "person_id", "role",
                          F.col("p_name").alias("person_name"),
@@ -47,7 +50,7 @@ def credited_people(person_film_work: DataFrame, person: DataFrame) -> DataFrame
 
 
 def credit_lists(person_film_work: DataFrame, person: DataFrame) -> DataFrame:
-    """Per film: person objects, name sets and presence flags for each role."""
+    """Per film, by its packed id: person objects, name sets and presence flags for each role."""
     credits = credited_people(person_film_work, person)
     # Each credited person is collected once, whatever lists they end up in.
     films = credits.groupBy(F.col("film_work_id").alias("c_film")).agg(
@@ -58,16 +61,16 @@ def credit_lists(person_film_work: DataFrame, person: DataFrame) -> DataFrame:
 def _role_lists(role: str) -> list:
     """Person objects, names and a presence flag of one role, from a film's ``people``."""
     counted = F.filter("people", lambda p: (p["role"] == role) & p["counted"])
-    objects = F.transform(counted, lambda p: F.struct(p["person_id"].alias("person_id"), p["person_name"].alias("person_name")))
+    objects = F.transform(counted, lambda p: F.struct(unpack_id(p["person_id"]).alias("person_id"), p["person_name"].alias("person_name")))
     names = F.array_compact(F.transform(counted, lambda p: p["person_name"]))
     return [F.array_sort(objects).alias(f"{role}_objects"), F.array_sort(F.array_distinct(names)).alias(f"{role}_names"),
             F.exists("people", lambda p: p["role"] == role).alias(f"has_{role}")]
 
 
 def genre_lists(genre_film_work: DataFrame, genre: DataFrame) -> DataFrame:
-    """Per film: the sorted distinct names of its existing genres and whether
-    any link points to a missing genre."""
-    links = genre_film_work.select("film_work_id", "genre_id")
+    """Per film, by its packed id: the sorted distinct names of its existing genres
+    and whether any link points to a missing genre."""
+    links = genre_film_work.select(pack_id(F.col("film_work_id")).alias("film_work_id"), "genre_id")
     genres = genre.select(F.col("id").alias("g_id"), F.col("name").alias("g_name"))
     joined = split_hot_join(links, genres, "genre_id", "g_id", "left")
     return joined.groupBy(F.col("film_work_id").alias("g_film")).agg(
@@ -76,22 +79,34 @@ def genre_lists(genre_film_work: DataFrame, genre: DataFrame) -> DataFrame:
         F.max(F.col("g_id").isNull()).alias("genre_missing"))
 
 
+def _links_of(catalog: Catalog, films: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The credits and genre links that documents of ``films`` are built from.
+
+    Links of other films are left out first where that moves less than it saves: with
+    few films, which are sent to the links, or with less than half of all.
+    """
+    credits, links = catalog.person_film_work, catalog.genre_film_work
+    wanted = films.count()
+    if wanted > MAX_SENT_FILMS and 2 * wanted > catalog.film_work.count():
+        return credits, links
+    ids = films.select(F.col("id").alias("_fid"))
+    if wanted <= MAX_SENT_FILMS:
+        ids = F.broadcast(ids)
+    return (credits.join(ids, F.col("film_work_id") == F.col("_fid"), "left_semi"),
+            links.join(ids, F.col("film_work_id") == F.col("_fid"), "left_semi"))
+
+
 def film_lists(catalog: Catalog, films: DataFrame | None = None) -> DataFrame:
     """Films joined to their credit and genre aggregates.
 
     With ``films`` (a subset of film_work rows, such as the changed films of a
-    sync batch), the link tables are first semi-joined to those films, so only
-    their links are shuffled and aggregated.
+    sync batch), only those films are returned.
     """
     film = catalog.film_work if films is None else films
-    credits, links = catalog.person_film_work, catalog.genre_film_work
-    if films is not None:
-        ids = films.select(F.col("id").alias("_fid"))
-        credits = credits.join(ids, credits.film_work_id == ids._fid, "left_semi")
-        links = links.join(ids, links.film_work_id == ids._fid, "left_semi")
-    return (film
-            .join(credit_lists(credits, catalog.person), F.col("id") == F.col("c_film"), "left")
-            .join(genre_lists(links, catalog.genre), F.col("id") == F.col("g_film"), "left"))
+    credits, links = (catalog.person_film_work, catalog.genre_film_work) if films is None else _links_of(catalog, films)
+    return (film.withColumn("_film", pack_id(F.col("id")))
+            .join(credit_lists(credits, catalog.person), F.col("_film") == F.col("c_film"), "left")
+            .join(genre_lists(links, catalog.genre), F.col("_film") == F.col("g_film"), "left"))
 
 
 def _objects(role: str):

@@ -16,12 +16,22 @@ from pyspark.sql import functions as F
 
 # A key is hot when it holds more rows than one task should join on its own.
 HOT_KEY_ROWS = 2_000_000
+# Rows are first counted in so many groups of keys.
+KEY_GROUPS = 16_384
 
 
 def hot_keys(df: DataFrame, key: str, hot_rows: int = HOT_KEY_ROWS) -> list:
     """The keys holding at least ``hot_rows`` rows; there are at most as many
-    as the table's rows divided by ``hot_rows``."""
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).count()
+    as the table's rows divided by ``hot_rows``.
+
+    Keys are counted one by one only in groups that hold as many rows, so that
+    a table without hot keys moves a few numbers instead of all its keys."""
+    rows = df.where(F.col(key).isNotNull()).select(key)
+    group = F.pmod(F.xxhash64(key), F.lit(KEY_GROUPS))
+    full = [r[0] for r in rows.groupBy(group.alias("_group")).count().where(F.col("count") >= hot_rows).collect()]
+    if not full:
+        return []
+    counts = rows.where(group.isin(full)).groupBy(key).count()
     return [r[0] for r in counts.where(F.col("count") >= hot_rows).collect()]
 
 

@@ -27,6 +27,8 @@ from cinedex.schemas import DOCUMENT
 
 EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 SEQ, BATCH, DELETED = "_seq", "batch", "_deleted"
+# Rows of a file that one bitmap covers.
+BITMAP_ROWS = 32_768
 
 
 def _now_micros() -> int:
@@ -100,15 +102,18 @@ class DocumentStore:
     def read(self) -> DataFrame:
         """The latest version of every document that is not deleted.
 
-        ``max_by`` aggregates partially on the map side, so an id written by
-        many batches costs one row per task before the shuffle.
+        Only keys are shuffled to find it, with the file and row where each version lies.
+        One bit per row then tells the documents, read where they are, which of them count.
         """
-        fields = self.schema.fieldNames()
-        latest = (self.versions()
-                  .groupBy(self.key)
-                  .agg(F.max_by(F.struct(*fields, DELETED),
-                                F.struct(SEQ, BATCH)).alias("_doc")))
-        return latest.where(~F.coalesce(f"_doc.{DELETED}", F.lit(False))).select(*[f"_doc.{c}" for c in fields])
+        versions = self.versions()
+        placed = versions.withColumns({"_file": F.col("_metadata.file_path"), "_row": F.col("_metadata.row_index")})
+        latest = placed.groupBy(self.key).agg(F.max(F.struct(SEQ, BATCH, "_file", "_row", DELETED)).alias("_last")).select("_last.*")
+        part, place = F.floor(F.col("_row") / BITMAP_ROWS).alias("_part"), F.col("_row") % BITMAP_ROWS
+        kept = latest.where(~F.coalesce(DELETED, F.lit(False))).groupBy("_file", part).agg(
+            F.bitmap_construct_agg(place).alias("_kept"))
+        byte = F.conv(F.hex(F.substring("_kept", (F.floor(place / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+        return (placed.withColumn("_part", part).join(F.broadcast(kept), ["_file", "_part"])
+                .where(F.getbit(byte, (place % 8).cast("int")) == 1).select(*self.schema.fieldNames()))
 
     def compact(self, target: str) -> "DocumentStore":
         """Write the latest versions to a new store folder as one batch."""

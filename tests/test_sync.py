@@ -2,6 +2,7 @@ import json
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cinedex import jobs
 from cinedex.operators import documents, export, sync
@@ -171,3 +172,20 @@ def test_catch_up_resumes_after_the_last_finished_slice(spark, tmp_path, monkeyp
     films = catalog.film_work.count()
     assert sum(r.film_count for r in left.collect()) == films - 100
     assert store.read().count() == films
+
+
+def test_reading_a_store_moves_no_documents(spark, tmp_path):
+    # Made-up documents: b is stored twice, c is deleted and d stored again after that.
+    store = DocumentStore(spark, str(tmp_path / "store"), StructType.fromDDL("id string, title string"))
+    store.create()
+
+    def docs(**titles):
+        return spark.createDataFrame(list(titles.items()), "id string, title string")
+
+    store.upsert(docs(a="a1", b="b1", c="c1", d="d1"), "first")
+    store.delete(docs(c="", d="").select("id"))
+    store.upsert(docs(b="b2", d="d2"), "second")
+    read = store.read()
+    assert sorted(map(tuple, read.collect())) == [("a", "a1"), ("b", "b2"), ("d", "d2")]
+    plan = read._jdf.queryExecution().executedPlan().toString()
+    assert not any("Aggregate" in line and "title" in line for line in plan.splitlines())
