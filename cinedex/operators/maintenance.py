@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from cinedex.operators.documents import FILM_SEARCH_DOCUMENTS_SQL, film_documents
 from cinedex.operators.quality import distinct_edits, union_all
 from cinedex import schemas
+from cinedex.session import materialize
 from cinedex.sources.tables import Catalog
 
 PARENT_ENTITIES = ("film_work", "genre", "person")
@@ -130,9 +131,9 @@ def stale_documents(catalog: Catalog, renames: DataFrame) -> DataFrame:
     renamed_people = (catalog.person.join(renames, "id", "left")
                       .withColumn("full_name", F.coalesce("new_name", "full_name"))
                       .drop("new_name"))
-    touched = (catalog.person_film_work.join(renames.select(F.col("id").alias("person_id")),
-                                             "person_id", "left_semi")
-               .select(F.col("film_work_id").alias("id")).distinct())
+    touched = materialize(catalog.person_film_work.join(renames.select(F.col("id").alias("person_id")),
+                                                        "person_id", "left_semi")
+                          .select(F.col("film_work_id").alias("id")).distinct(), "touched-films")
     films = catalog.film_work.join(touched, "id", "left_semi")
     old = film_documents(catalog, films)
     new = film_documents(catalog.replace(person=renamed_people), films)

@@ -32,3 +32,10 @@ def test_evolved_rows_take_defaults(spark):
     current = spark.createDataFrame([], Catalog.read(spark, data_dir("sf0.001")).film_work.schema)
     row = maintenance.evolve_film_rows(old, current).collect()[0]
     assert (row.certificate, row.file_path) == ("", None)
+
+
+def test_films_of_renamed_people_are_found_once(spark):
+    catalog = Catalog.read(spark, data_dir("sf0.001"))
+    renames = catalog.person.limit(3).select("id", F.lit("New Name").alias("new_name"))
+    stale = maintenance.stale_documents(catalog, renames)
+    assert any("touched-films" in file for file in stale.inputFiles())
