@@ -153,6 +153,15 @@ def catch_up_rounds(film_work: DataFrame, cursor=None, batch_size: int = BATCH_S
                          (F.floor((F.col("_pos") - 1) / batch_size) + 1).cast("bigint").alias("batch_no"))
 
 
+def _between_rounds(report: DataFrame, first: int, last: int) -> Column:
+    """Whether a film lies in the rounds ``first`` to ``last``, told by its own (modified, id)."""
+    ends = {r.batch_no: F.struct(F.lit(r.micros).cast("long"), F.lit(r.id).cast("string")) for r in report.where(
+        F.col("batch_no").isin(first - 1, last)).select(
+        "batch_no", F.unix_micros("_last.modified").alias("micros"), "_last.id").collect()}
+    place = F.struct(F.unix_micros("modified"), "id")
+    return (place <= ends[last]) & (place > ends[first - 1] if first > 1 else F.lit(True))
+
+
 def catch_up_sync(catalog: Catalog, store: DocumentStore, cursors: CursorLog,
                   batch_size: int = BATCH_SIZE, stop_after: int | None = None,
                   save_last_cursor: bool = True, slice_rounds: int = SLICE_ROUNDS) -> DataFrame:
@@ -166,16 +175,18 @@ def catch_up_sync(catalog: Catalog, store: DocumentStore, cursors: CursorLog,
     film_count, last_modified, last_id.
     """
     store.create()
-    rounds = catch_up_rounds(catalog.film_work, cursors.latest(), batch_size)
+    start = cursors.latest()
+    rounds = catch_up_rounds(catalog.film_work, start, batch_size)
     if stop_after is not None:
         rounds = rounds.where(F.col("batch_no") <= stop_after)
     report = materialize(rounds.groupBy("batch_no").agg(
         F.count("*").alias("film_count"),
         F.max(F.struct("modified", "id")).alias("_last")))
     last = report.agg(F.max("batch_no")).first()[0] or 0
+    pending = catalog.film_work.where(after_cursor(start) & F.col("id").isNotNull())
     for first in range(1, last + 1, slice_rounds):
         in_slice = F.col("batch_no").between(first, first + slice_rounds - 1)
-        films = catalog.film_work.join(rounds.where(in_slice).select("id"), "id", "left_semi")
+        films = pending.where(_between_rounds(report, first, min(first + slice_rounds - 1, last)))
         store.upsert(film_documents(catalog, films), "catch-up")
         saved = report.where(in_slice)
         if not save_last_cursor:

@@ -174,6 +174,23 @@ def test_catch_up_resumes_after_the_last_finished_slice(spark, tmp_path, monkeyp
     assert store.read().count() == films
 
 
+def test_catch_up_finds_the_films_of_a_slice_without_a_join(spark, tmp_path, monkeypatch):
+    catalog = Catalog.read(spark, data_dir("sf0.001"))
+    build, batches = documents.film_documents, []
+
+    def building(catalog, films):
+        batches.append(films)
+        return build(catalog, films)
+
+    monkeypatch.setattr(sync, "film_documents", building)
+    store, cursors = DocumentStore(spark, str(tmp_path / "s")), CursorLog(spark, str(tmp_path / "c"))
+    report = sync.catch_up_sync(catalog, store, cursors, batch_size=7, slice_rounds=3).collect()
+    assert not any("Join" in films._jdf.queryExecution().optimizedPlan().toString() for films in batches)
+    sizes = {r.batch_no: r.film_count for r in report}
+    assert [films.count() for films in batches] == [
+        sum(sizes.get(n, 0) for n in range(first, first + 3)) for first in range(1, len(sizes) + 1, 3)]
+
+
 def test_reading_a_store_moves_no_documents(spark, tmp_path):
     # Made-up documents: b is stored twice, c is deleted and d stored again after that.
     store = DocumentStore(spark, str(tmp_path / "store"), StructType.fromDDL("id string, title string"))
