@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinedex.functions.ids import pack_id, unpack_id
-from cinedex.plans.joins import split_hot_join
+from cinedex.plans.joins import sift, split_hot_join
 from cinedex.sources.tables import Catalog
 
 # The credit roles that reach a document, compared exactly.
@@ -52,8 +52,9 @@ def credited_people(person_film_work: DataFrame, person: DataFrame) -> DataFrame
 def credit_lists(person_film_work: DataFrame, person: DataFrame) -> DataFrame:
     """Per film, by its packed id: person objects, name sets and presence flags for each role."""
     credits = credited_people(person_film_work, person)
-    # Each credited person is collected once, whatever lists they end up in.
-    films = credits.groupBy(F.col("film_work_id").alias("c_film")).agg(
+    # Each credited person is collected once, whatever lists they end up in. Credits are moved
+    # before that, as few of a film's lie in one task and lists of one take more bytes.
+    films = credits.repartition("film_work_id").groupBy(F.col("film_work_id").alias("c_film")).agg(
         F.collect_set(F.struct("role", "counted", "person_id", "person_name")).alias("people"))
     return films.select("c_film", *[column for role in ROLES for column in _role_lists(role)])
 
@@ -79,34 +80,38 @@ def genre_lists(genre_film_work: DataFrame, genre: DataFrame) -> DataFrame:
         F.max(F.col("g_id").isNull()).alias("genre_missing"))
 
 
-def _links_of(catalog: Catalog, films: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The credits and genre links that documents of ``films`` are built from.
+def _links_of(catalog: Catalog, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The credits and genre links that documents of the films with ``ids`` are built from.
 
-    Links of other films are left out first where that moves less than it saves: with
-    few films, which are sent to the links, or with less than half of all.
+    Links of other films are left out first unless nearly all films are wanted. Few
+    films are sent to the links as they are, more of them as bits. Then some links of
+    other films stay, which reach no document.
     """
     credits, links = catalog.person_film_work, catalog.genre_film_work
-    wanted = films.count()
-    if wanted > MAX_SENT_FILMS and 2 * wanted > catalog.film_work.count():
-        return credits, links
-    ids = films.select(F.col("id").alias("_fid"))
+    wanted = ids.count()
+    ids = ids.select(F.col("id").alias("_fid"))
     if wanted <= MAX_SENT_FILMS:
-        ids = F.broadcast(ids)
-    return (credits.join(ids, F.col("film_work_id") == F.col("_fid"), "left_semi"),
-            links.join(ids, F.col("film_work_id") == F.col("_fid"), "left_semi"))
+        same = F.col("film_work_id") == F.col("_fid")
+        return credits.join(F.broadcast(ids), same, "left_semi"), links.join(F.broadcast(ids), same, "left_semi")
+    if 10 * wanted > 9 * catalog.film_work.count():
+        return credits, links
+    return sift(credits, "film_work_id", ids, wanted), sift(links, "film_work_id", ids, wanted)
 
 
-def film_lists(catalog: Catalog, films: DataFrame | None = None) -> DataFrame:
+def film_lists(catalog: Catalog, films: DataFrame | None = None, ids: DataFrame | None = None) -> DataFrame:
     """Films joined to their credit and genre aggregates.
 
     With ``films`` (a subset of film_work rows, such as the changed films of a
-    sync batch), only those films are returned.
+    sync batch), only those films are returned. ``ids`` may hold their ids and others,
+    where a table of them is faster to read than ``films``.
     """
     film = catalog.film_work if films is None else films
-    credits, links = (catalog.person_film_work, catalog.genre_film_work) if films is None else _links_of(catalog, films)
-    return (film.withColumn("_film", pack_id(F.col("id")))
+    credits, links = (catalog.person_film_work, catalog.genre_film_work) if films is None else _links_of(
+        catalog, films if ids is None else ids)
+    return (film.withColumn("_film", pack_id(F.col("id"))).drop("id")
             .join(credit_lists(credits, catalog.person), F.col("_film") == F.col("c_film"), "left")
-            .join(genre_lists(links, catalog.genre), F.col("_film") == F.col("g_film"), "left"))
+            .join(genre_lists(links, catalog.genre), F.col("_film") == F.col("g_film"), "left")
+            .withColumn("id", unpack_id(F.col("_film"))))
 
 
 def _objects(role: str):
@@ -143,14 +148,14 @@ def document_columns() -> list:
 
 
 def film_documents(catalog: Catalog, films: DataFrame | None = None,
-                   extra: list | None = None) -> DataFrame:
+                   extra: list | None = None, ids: DataFrame | None = None) -> DataFrame:
     """One search document per film (of ``films`` when given, else all).
 
     ``extra`` columns of the film table (such as ``modified``) are carried
-    after the ten document fields.
+    after the ten document fields. For ``ids`` see ``film_lists``.
     """
     cols = document_columns() + [F.col(c) for c in (extra or [])]
-    return film_lists(catalog, films).select(*cols)
+    return film_lists(catalog, films, ids).select(*cols)
 
 
 def api_movie_records(catalog: Catalog, films: DataFrame | None = None) -> DataFrame:

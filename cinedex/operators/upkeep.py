@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinedex.operators.documents import film_documents
-from cinedex.plans.joins import split_hot_join
+from cinedex.plans.joins import sift, split_hot_join
 from cinedex.session import materialize
 from cinedex.sources.docstore import CursorLog, DocumentStore
 from cinedex.sources.tables import Catalog
@@ -39,7 +39,8 @@ def films_reached_by_changes(catalog: Catalog, removed_links: DataFrame, after:
     for links, key, parent in ((catalog.person_film_work, "person_id", catalog.person),
                                (catalog.genre_film_work, "genre_id", catalog.genre)):
         changed = recent(parent, "id", "modified").withColumnRenamed("id", "_parent")
-        through = split_hot_join(links.select("film_work_id", key), changed, key, "_parent")
+        reaching = sift(links.select("film_work_id", key), key, changed.select("_parent"), changed.count())
+        through = split_hot_join(reaching, changed, key, "_parent")
         reached = reached.unionByName(recent(links, "film_work_id", "created")).unionByName(
             through.select(F.col("film_work_id").alias("id"), "changed_at"))
     return reached.groupBy("id").agg(F.max("changed_at").alias("changed_at")).join(
@@ -55,7 +56,7 @@ def sync_reached_films(catalog: Catalog, removed_links: DataFrame, store: Docume
     """
     reached = materialize(films_reached_by_changes(catalog, removed_links, after), "reached")
     films = catalog.film_work.join(reached.select("id"), "id", "left_semi")
-    written = store.batch(store.upsert(film_documents(catalog, films), "reached"))
+    written = store.batch(store.upsert(film_documents(catalog, films, ids=reached), "reached"))
     latest = reached.orderBy(F.desc("changed_at"), F.desc("id")).first()
     if latest:
         cursors.save(latest.changed_at.astimezone(dt.timezone.utc), latest.id)

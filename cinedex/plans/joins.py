@@ -14,10 +14,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cinedex.functions.ids import BITMAP_SIZE, has_bit
+
 # A key is hot when it holds more rows than one task should join on its own.
 HOT_KEY_ROWS = 2_000_000
 # Rows are first counted in so many groups of keys.
 KEY_GROUPS = 16_384
+# Bits for each key that rows are sifted by; about one other key in so many passes too.
+KEY_BITS = 16
 
 
 def hot_keys(df: DataFrame, key: str, hot_rows: int = HOT_KEY_ROWS) -> list:
@@ -41,6 +45,24 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
+def sift(rows: DataFrame, key: str, wanted: DataFrame, count: int) -> DataFrame:
+    """``rows`` without most of those whose ``key`` is not in the one column of ``wanted``.
+
+    Every row with a wanted key stays. The ``count`` wanted keys are sent to the rows as
+    bits, two bytes a key, so the rows are not shuffled.
+    """
+    parts = count * KEY_BITS // BITMAP_SIZE + 1
+
+    def place(column: str) -> Column:
+        return F.pmod(F.xxhash64(column), F.lit(parts * BITMAP_SIZE))
+
+    marks = wanted.select(place(wanted.columns[0]).alias("_place")).groupBy(
+        F.floor(F.col("_place") / BITMAP_SIZE).alias("_part")).agg(
+        F.bitmap_construct_agg(F.col("_place") % BITMAP_SIZE).alias("_marks"))
+    return rows.join(F.broadcast(marks), (F.floor(place(key) / BITMAP_SIZE) == F.col("_part"))
+                     & has_bit(F.col("_marks"), place(key) % BITMAP_SIZE), "left_semi")
+
+
 def split_hot_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
                    how: str = "inner", hot: list | None = None,
                    hot_rows: int = HOT_KEY_ROWS) -> DataFrame:

@@ -23,12 +23,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType, TimestampType
 from pyspark.errors import AnalysisException
 
+from cinedex.functions.ids import BITMAP_SIZE, has_bit
 from cinedex.schemas import DOCUMENT
 
 EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 SEQ, BATCH, DELETED = "_seq", "batch", "_deleted"
-# Rows of a file that one bitmap covers.
-BITMAP_ROWS = 32_768
 
 
 def _now_micros() -> int:
@@ -108,12 +107,11 @@ class DocumentStore:
         versions = self.versions()
         placed = versions.withColumns({"_file": F.col("_metadata.file_path"), "_row": F.col("_metadata.row_index")})
         latest = placed.groupBy(self.key).agg(F.max(F.struct(SEQ, BATCH, "_file", "_row", DELETED)).alias("_last")).select("_last.*")
-        part, place = F.floor(F.col("_row") / BITMAP_ROWS).alias("_part"), F.col("_row") % BITMAP_ROWS
+        part, place = F.floor(F.col("_row") / BITMAP_SIZE).alias("_part"), F.col("_row") % BITMAP_SIZE
         kept = latest.where(~F.coalesce(DELETED, F.lit(False))).groupBy("_file", part).agg(
             F.bitmap_construct_agg(place).alias("_kept"))
-        byte = F.conv(F.hex(F.substring("_kept", (F.floor(place / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
         return (placed.withColumn("_part", part).join(F.broadcast(kept), ["_file", "_part"])
-                .where(F.getbit(byte, (place % 8).cast("int")) == 1).select(*self.schema.fieldNames()))
+                .where(has_bit(F.col("_kept"), place)).select(*self.schema.fieldNames()))
 
     def compact(self, target: str) -> "DocumentStore":
         """Write the latest versions to a new store folder as one batch."""

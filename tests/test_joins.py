@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from cinedex.plans.joins import hot_keys, split_hot_join
+from cinedex.plans.joins import hot_keys, sift, split_hot_join
 from cinedex.plans.ranking import with_position
 from tests.helpers import spark_rows
 
@@ -18,6 +18,16 @@ def test_split_hot_join_equals_plain_join(spark):
         assert spark_rows(split.select("n", "k", "v")) == spark_rows(plain.select("n", "k", "v"))
 
 
+def test_sifting_keeps_all_wanted_rows_where_they_are(spark):
+    rows = spark.range(100_000).select(F.col("id").cast("string").alias("k"))
+    wanted = rows.where(F.col("k") % 2 == 0)
+    kept = sift(rows, "k", wanted.select(F.col("k").alias("w")), 50_000)
+    assert kept.where(F.col("k") % 2 == 0).count() == 50_000
+    assert kept.count() < 55_000
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_positions_are_dense_and_ordered(spark):
     df = spark.range(0, 1000).select((F.col("id") * 7 % 1000).alias("x")).repartition(5)
     ranked = with_position(df, [F.col("x")]).collect()
