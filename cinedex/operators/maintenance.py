@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from cinedex.operators.documents import FILM_SEARCH_DOCUMENTS_SQL, film_documents
 from cinedex.operators.quality import distinct_edits, union_all
+from cinedex.plans.joins import sift
 from cinedex import schemas
 from cinedex.session import materialize
 from cinedex.sources.tables import Catalog
@@ -128,15 +129,19 @@ def stale_documents(catalog: Catalog, renames: DataFrame) -> DataFrame:
     Only films crediting a renamed person can change, so both versions of
     the document are built for those films alone.
     """
+    renames = materialize(renames, "renames")
     renamed_people = (catalog.person.join(renames, "id", "left")
                       .withColumn("full_name", F.coalesce("new_name", "full_name"))
                       .drop("new_name"))
-    touched = materialize(catalog.person_film_work.join(renames.select(F.col("id").alias("person_id")),
-                                                        "person_id", "left_semi")
+    people = renames.select(F.col("id").alias("person_id"))
+    credits = sift(catalog.person_film_work, "person_id", people, people.count())
+    touched = materialize(credits.join(people, "person_id", "left_semi")
                           .select(F.col("film_work_id").alias("id")).distinct(), "touched-films")
     films = catalog.film_work.join(touched, "id", "left_semi")
-    old = film_documents(catalog, films)
-    new = film_documents(catalog.replace(person=renamed_people), films)
+    # Names of people reach no genre, so the links to genres are left out.
+    catalog = catalog.replace(genre_film_work=catalog.genre_film_work.where(F.lit(False)))
+    old = film_documents(catalog, films, ids=touched)
+    new = film_documents(catalog.replace(person=renamed_people), films, ids=touched)
     cmp = old.alias("o").join(new.alias("n"), "id")
     changed = F.array_compact(F.array(*[
         F.when(~F.col(f"o.{f}").eqNullSafe(F.col(f"n.{f}")), F.lit(f)) for f in NAME_DOCUMENT_FIELDS]))
